@@ -15,8 +15,6 @@ output row must hold it.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,18 +106,17 @@ def fold_token(token: Column) -> Column:
     return _fold_udf()(token)
 
 
-def _fold_text(t: str | None) -> str | None:
-    if t is None:
-        return None
-    return unicodedata.normalize("NFC", t).strip(" ").lower()
-
-
 def _fold_udf():
-    """Vectorised folding (Spark has no built-in Unicode normalization)."""
+    """Vectorised folding (Spark has no built-in Unicode normalization).
+
+    The function is self-contained so Python workers need nothing but the standard library.
+    """
 
     @F.pandas_udf("string")
     def fold(s: pd.Series) -> pd.Series:
-        return s.map(_fold_text)
+        import unicodedata
+
+        return s.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip(" ").lower())
 
     return fold
 
