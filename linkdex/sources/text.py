@@ -61,17 +61,22 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     optional leading zeros; any other id fails the job.  ``friends`` keeps order and repeats.
     """
     fields = split_keep_inner(F.col("line"), "\t")
-    staged = lines.select("src", "line_no", fields.alias("fields")).where(F.size("fields") >= 2)
-    friend_text = F.col("fields")[1]
+    staged = lines.select("src", "line_no", fields.alias("fields"))
+    kept = F.size("fields") >= 2
+    friend_text = F.get(F.col("fields"), 1)
     entries = F.when(friend_text == F.lit(""), F.array().cast("array<string>")).otherwise(
         split_keep_inner(friend_text, ",")
     )
-    return staged.select(
+    # Parsing is guarded by the keep test itself, so a dropped line can never raise, whatever
+    # order the optimizer gives the filters.
+    parsed = staged.select(
         "src",
         "line_no",
-        parse_long_strict(F.col("fields")[0], "user id").alias("user_id"),
-        F.transform(entries, lambda s: parse_long_strict(s, "friend id")).alias("friends"),
+        kept.alias("_kept"),
+        F.when(kept, parse_long_strict(F.get(F.col("fields"), 0), "user id")).alias("user_id"),
+        F.when(kept, F.transform(entries, lambda s: parse_long_strict(s, "friend id"))).alias("friends"),
     )
+    return parsed.where("_kept").drop("_kept")
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -92,8 +97,8 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         "src",
         "line_no",
         "fields",
-        parse_long_strict(F.col("fields")[0], "profile id").alias("user_id"),
-        parse_mdy_date(F.col("fields")[9]).alias("dob"),
+        parse_long_strict(F.get(F.col("fields"), 0), "profile id").alias("user_id"),
+        parse_mdy_date(F.get(F.col("fields"), 9)).alias("dob"),
     )
 
 
@@ -113,13 +118,15 @@ def parse_index(lines: DataFrame) -> DataFrame:
     dropped.  A list that is not ``[n1, n2, ...]`` fails the job.
     """
     pattern = r"(?s)^(.*)\t([^\t]*)\z"
-    staged = lines.where(F.col("line").contains("\t")).select(
+    has_tab = F.col("line").contains("\t")
+    parsed = lines.select(
         "src",
         "line_no",
+        has_tab.alias("_kept"),
         F.regexp_extract("line", pattern, 1).alias("token"),
-        F.regexp_extract("line", pattern, 2).alias("list_text"),
+        F.when(has_tab, parse_bracket_longs(F.regexp_extract("line", pattern, 2))).alias("postings"),
     )
-    return staged.select("src", "line_no", "token", parse_bracket_longs(F.col("list_text")).alias("postings"))
+    return parsed.where("_kept").drop("_kept")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
