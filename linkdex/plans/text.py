@@ -116,3 +116,9 @@ SELECT coalesce(list_sort(list(token) FILTER (WHERE n = (SELECT max(n) FROM c)))
 
 PROFILE_TOP_TOKENS_SQL = _top_sql("profile_lines")
 CORPUS_TOP_TOKENS_SQL = _top_sql("corpus_lines")
+
+CORPUS_TOP_TOKENS_JOB_SQL = f"""
+SELECT tokens, max_count,
+       '[' || coalesce(array_to_string(tokens, ', '), '') || ']' || chr(9) || CAST(max_count AS VARCHAR) AS line
+FROM ({CORPUS_TOP_TOKENS_SQL})
+"""
