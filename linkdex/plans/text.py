@@ -122,3 +122,8 @@ SELECT tokens, max_count,
        '[' || coalesce(array_to_string(tokens, ', '), '') || ']' || chr(9) || CAST(max_count AS VARCHAR) AS line
 FROM ({CORPUS_TOP_TOKENS_SQL})
 """
+
+STREAM_INVERTED_INDEX_SQL = f"""
+SELECT token, list_transform(list_sort(list(CAST(line_no AS VARCHAR))), lambda x: CAST(x AS BIGINT)) AS postings
+FROM ({TOKENIZE_LINES_SQL}) GROUP BY token
+"""
