@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from linkdex.functions.dates import parse_mdy_date
 
-_POS = F.struct("src", "line_no")
 _DAY_MICROS = 86_400_000_000
 
 
+def _pos() -> Column:
+    """A line's place in file order: ``src`` (binary order), then ``line_no``."""
+    return F.struct("src", "line_no")
+
+
 def _issues(flagged: DataFrame, names: list[str]) -> DataFrame:
     """Unpivot boolean issue columns into ``src, line_no, issue`` rows where true."""
     tags = F.array(*[F.when(F.col(n), F.lit(n)) for n in names])
@@ -29,10 +33,10 @@ def _later_than_first(df: DataFrame, key: str, eligible: Column, flag: str) -> D
     first = (
         df.where(eligible & F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(_POS).alias("_first"))
+        .agg(F.min(_pos()).alias("_first"))
     )
     joined = df.join(first, key, "left")
-    return joined.withColumn(flag, F.coalesce(_POS > F.col("_first"), F.lit(False))).drop("_first")
+    return joined.withColumn(flag, F.coalesce(_pos() > F.col("_first"), F.lit(False))).drop("_first")
 
 
 def adjacency_line_issues(lines: DataFrame) -> DataFrame:
@@ -71,9 +75,9 @@ def adjacency_line_issues(lines: DataFrame) -> DataFrame:
         ).alias("self_loop"),
         has_entry.alias("_has_friends"),
     )
-    first_copy = flagged.where(~F.col("blank")).groupBy("line").agg(F.min(_POS).alias("_first"))
+    first_copy = flagged.where(~F.col("blank")).groupBy("line").agg(F.min(_pos()).alias("_first"))
     flagged = flagged.join(first_copy, "line", "left").withColumn(
-        "repeated_line", F.coalesce(~F.col("blank") & (_POS > F.col("_first")), F.lit(False))
+        "repeated_line", F.coalesce(~F.col("blank") & (_pos() > F.col("_first")), F.lit(False))
     ).drop("_first")
     flagged = _later_than_first(flagged, "_uid", F.col("_has_friends") & ~F.col("repeated_line"), "split_list")
     names = ["blank", "no_friends", "trailing_commas", "extra_field", "leading_zero", "self_loop", "repeated_line", "split_list"]
@@ -95,14 +99,14 @@ def profile_split(lines: DataFrame) -> DataFrame:
 def profile_line_issues(lines: DataFrame) -> DataFrame:
     """Issues of profile lines: short, extra_fields, bad_date and superseded."""
     split = profile_split(lines)
-    last = split.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max(_POS).alias("_last"))
+    last = split.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max(_pos()).alias("_last"))
     flagged = split.join(last, "user_id", "left").select(
         "src",
         "line_no",
         (F.col("_n") < 10).alias("short"),
         (F.col("_n") > 10).alias("extra_fields"),
         ((F.col("_n") >= 10) & F.col("dob").isNull()).alias("bad_date"),
-        F.coalesce(_POS < F.col("_last"), F.lit(False)).alias("superseded"),
+        F.coalesce(_pos() < F.col("_last"), F.lit(False)).alias("superseded"),
     )
     return _issues(flagged, ["short", "extra_fields", "bad_date", "superseded"])
 
