@@ -48,7 +48,7 @@ def test_strict_ages_fail_naming_the_friend(spark):
     with pytest.raises(Exception, match="friend 3 has no usable birth date"):
         p.min_friend_age(_edges(spark), ages, on_missing="error").collect()
     skipped = {r.user_id: r.min_age for r in p.min_friend_age(_edges(spark), ages, "skip").collect()}
-    assert skipped[0] == 25 and 3 not in skipped
+    assert skipped[0] == 25 and skipped[3] == 31
 
 
 def test_last_profile_line_wins_even_when_unreadable(spark):
