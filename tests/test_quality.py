@@ -5,7 +5,7 @@ from tests.conftest import edge_log, line_table
 
 
 def _brute_adjacency_issues(lines):
-    """Straightforward per-line reading of the issue rules, used as the reference."""
+    """Straightforward per-line reading of the issue rules, used as the expected result."""
     rows = [("f.txt", i + 1, s) for i, s in enumerate(lines)]
     out = set()
     first_text = {}
