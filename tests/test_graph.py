@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from linkdex.operators import graph as g
 from linkdex.operators.components import connected_components
-from tests.conftest import ADJACENCY, adjacency_pairs, edge_log
+from tests.conftest import adjacency_pairs, edge_log
 
 
 def _edges(spark, pairs):
@@ -143,4 +143,3 @@ def test_recommendations_match_brute_force(spark):
         for rank, (c, n) in enumerate(sorted(cands.items(), key=lambda kv: (-kv[1], kv[0]))[:2], 1):
             expected[(u, rank)] = (c, n)
     assert got == expected
-    assert ADJACENCY  # shared fixture stays importable
