@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linkdex.session import fresh_path
 
@@ -15,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_id() -> Column:
+    """The ``doc_id`` of a document; for one without, a negative number made from its text.
+
+    Positions in texts are kept under this number.  It is never null.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"), F.least(F.xxhash64("text"), -F.xxhash64("text") - 1))
