@@ -1,15 +1,13 @@
-"""Connected components of the friendship graph by minimum-label propagation.
-
-Every id starts with its own id as label.  Each round (1) lowers a label to the smallest
-label among its neighbours and (2) jumps pointers: an id takes the label of its label.
-Labels only decrease and always name an id of the same component, so when a whole round
-changes nothing, every component carries its smallest id.  Pointer jumping halves chain
-lengths, so long paths settle in a logarithmic number of rounds instead of one round per hop.
-
-Each round's labels are checkpointed to the session's shared folder, which cuts the lineage
-(a lost executor recomputes at most one round) and keeps plans from growing with the rounds.
-Convergence is tested with one aggregate per round: labels never increase, so an unchanged
-label sum means no label changed.
+"""Connected components by randomised contraction.
+
+Each round every vertex joins the neighbour, or itself, that comes first in a fresh random order,
+and then takes over that vertex's own choice.  The vertices that were chosen are the next round's
+graph.  A constant share of the vertices is expected to go each round whatever the graph's shape,
+so long chains in any order of ids settle in a logarithmic number of rounds.  There is no limit
+on the rounds.
+
+Each round's tables are checkpointed to the session's shared folder, which cuts the lineage: a
+lost executor recomputes at most one round, and plans do not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -20,41 +18,35 @@ from pyspark.sql import functions as F
 from linkdex.session import shared_dir
 
 
-def connected_components(log: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
+    """``id, component_id`` for every id in ``links`` (two id columns, any direction, no nulls).
+
+    ``component_id`` is the smallest id of the component.  Links from an id to itself are ignored.
+    """
+    shared_dir(links.sparkSession)
+    pairs = links.toDF("a", "b").where("a <> b")
+    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    steps = []
+    while not links.isEmpty():
+        turn = F.lit(len(steps))
+        first = F.min(F.struct(F.xxhash64("b", turn).alias("rank"), F.col("b").alias("id")))
+        own = F.struct(F.xxhash64("a", turn).alias("rank"), F.col("a").alias("id"))
+        chosen = links.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("id"), F.least("first", own)["id"].alias("root")).checkpoint()
+        step = chosen.join(chosen.toDF("root", "next"), "root").select("id", F.col("next").alias("root")).checkpoint()
+        links = links.join(step.toDF("a", "c"), "a").join(step.toDF("b", "d"), "b").where("c <> d").select(F.col("c").alias("a"), F.col("d").alias("b")).distinct().checkpoint()
+        steps.append(step)
+    if not steps:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    labels = steps.pop()
+    while steps:
+        labels = steps.pop().join(labels.toDF("root", "last"), "root", "left").select("id", F.coalesce("last", "root").alias("root"))
+    labels = labels.checkpoint()
+    smallest = labels.groupBy("root").agg(F.min("id").alias("component_id"))
+    return labels.join(smallest, "root").select("id", "component_id")
+
+
+def connected_components(log: DataFrame) -> DataFrame:
     """``user_id, component_id`` for every id of the log (user or non-null friend)."""
-    spark = log.sparkSession
-    shared_dir(spark)
-    listed = log.where(F.col("friend_id").isNotNull() & (F.col("user_id") != F.col("friend_id")))
-    links = (
-        listed.select(F.col("user_id").alias("_src"), F.col("friend_id").alias("_dst"))
-        .unionByName(listed.select(F.col("friend_id").alias("_src"), F.col("user_id").alias("_dst")))
-        .distinct()
-        .checkpoint()
-    )
-    ids = log.select(F.explode(F.array("user_id", "friend_id")).alias("user_id")).where(F.col("user_id").isNotNull())
-    labels = ids.distinct().select("user_id", F.col("user_id").alias("label")).checkpoint()
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        offered = (
-            links.join(labels.withColumnRenamed("user_id", "_src"), "_src")
-            .groupBy("_dst")
-            .agg(F.min("label").alias("_offer"))
-            .withColumnRenamed("_dst", "user_id")
-        )
-        lowered = labels.join(offered, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        parent = lowered.select(F.col("user_id").alias("label"), F.col("label").alias("_grand"))
-        jumped = lowered.join(parent, "label").select("user_id", F.col("_grand").alias("label")).checkpoint()
-        new_total = _label_sum(jumped)
-        labels = jumped
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select("user_id", F.col("label").alias("component_id"))
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    labels = component_labels(log.where("friend_id IS NOT NULL").select("user_id", "friend_id"))
+    ids = log.select(F.explode(F.array("user_id", "friend_id")).alias("id")).where("id IS NOT NULL").distinct()
+    return ids.join(labels, "id", "left").select(F.col("id").alias("user_id"), F.coalesce("component_id", "id").alias("component_id"))

@@ -1,5 +1,6 @@
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkdex.operators import graph as g
@@ -143,3 +144,9 @@ def test_recommendations_match_brute_force(spark):
         for rank, (c, n) in enumerate(sorted(cands.items(), key=lambda kv: (-kv[1], kv[0]))[:2], 1):
             expected[(u, rank)] = (c, n)
     assert got == expected
+
+
+@pytest.mark.parametrize("order", [[1, *range(1000, 1, -1)], list(range(1, 1001))])
+def test_long_chains_settle_in_any_order_of_ids(spark, order):
+    log = edge_log(spark, list(zip(order, order[1:], strict=False)))
+    assert {tuple(r) for r in connected_components(log).collect()} == {(i, 1) for i in order}
