@@ -36,18 +36,21 @@ def signature(runs: np.ndarray, places: int) -> np.ndarray:
     first = np.full(places, np.inf)
     winner = np.zeros(places, np.uint64)
     time = np.zeros(len(runs))
-    arrival = 0
+    done = 0
     while len(runs):
-        arrival += 1
-        random = mixed(runs + np.uint64((arrival * 0x9E3779B97F4A7C15) % (1 << 64)))
-        time = time - np.log(((random >> np.uint64(11)).astype(np.float64) + 1) / (1 << 53)) / rate
-        place = (mixed(random) % np.uint64(places)).astype(np.int64)
-        order = np.argsort(-time, kind="stable")
-        order = order[time[order] < first[place[order]]]
-        first[place[order]] = time[order]  # of several at one place the last written, the earliest, stays
-        winner[place[order]] = runs[order]
-        on = time < first.max()
-        runs, rate, time = runs[on], rate[on], time[on]
+        ahead = 1 + 8 * places // len(runs)  # arrivals per run to look at together
+        steps = np.arange(done + 1, done + ahead + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        random = mixed(runs[:, None] + steps)
+        gaps = -np.log(((random >> np.uint64(11)).astype(np.float64) + 1) / (1 << 53)) / rate[:, None]
+        times = time[:, None] + np.cumsum(gaps, axis=1)
+        early = times < first.max()
+        place, at = (mixed(random[early]) % np.uint64(places)).astype(np.int64), times[early]
+        np.minimum.at(first, place, at)
+        won = at == first[place]
+        winner[place[won]] = np.broadcast_to(runs[:, None], times.shape)[early][won]
+        on = times[:, -1] < first.max()
+        runs, rate, time = runs[on], rate[on], times[on, -1]
+        done += ahead
     return winner
 
 
@@ -83,13 +86,17 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = np.unique(a), np.unique(b)
             both = len(np.intersect1d(a, b, assume_unique=True))
             near.append(both >= SIMILARITY * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        yield batch.select(["of_a", "of_b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _closer(labels: DataFrame | None, buckets: DataFrame) -> DataFrame:
-    """``buckets`` with each document's class so far, without those that hold one class only."""
-    if labels is not None:
-        buckets = buckets.join(labels.toDF("id", "label"), "id", "left").select("band", "id", "turn", F.coalesce("label", "id").alias("of"))
+def _relabelled(table: DataFrame, merged: DataFrame, column: str) -> DataFrame:
+    """``table`` with the classes in ``column`` that ``merged`` joins under their new number."""
+    table = table.join(merged.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
+    return table.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+
+
+def _undecided(buckets: DataFrame) -> DataFrame:
+    """The rows of bands that hold more than one class."""
     several = buckets.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("band")
     return stored(buckets.join(stored(several, "open-bands"), "band", "left_semi"), "near-bands")
 
@@ -113,32 +120,27 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = stored(signed.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands")), "distinct-texts")
     buckets = texts.select("id", F.explode("bands").alias("band"))
     buckets = buckets.select("band", "id", F.xxhash64("id").alias("turn"), F.col("id").alias("of"))
-    buckets = _closer(None, buckets)
+    buckets = _undecided(buckets)
     bodies = own.select("id", "text").join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     bodies = stored(bodies, "near-texts")
 
-    links = labels = None
+    classes = texts.select("digest", F.col("id").alias("class_id"))
     share = 1
     while not buckets.isEmpty():
         # The turns of those left are evenly spread above the lowest, so this bound picks about `share` of them.
-        bound = F.expr(f"cast(min(turn) + (9.2e18 - min(turn)) / count(*) * {share - 1} as long)")
+        bound = F.expr(f"cast(least(9.2e18D, min(turn) + (9.2e18D - min(turn)) / count(*) * {share - 1}) as long)")
         bounds = stored(buckets.groupBy("band").agg(F.greatest(F.min("turn"), bound).alias("bound")), "band-bounds")
         buckets = buckets.join(bounds, "band")
         centres = stored(buckets.where("turn <= bound").select("band", F.col("turn").alias("c_turn"), F.col("id").alias("c_id"), F.col("of").alias("c_of")), "band-centres")
         met = buckets.join(centres, "band").where("of <> c_of AND (turn > c_turn OR turn = c_turn AND id > c_id)")
-        pairs = met.select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b")).distinct()
+        pairs = met.select(F.col("id").alias("a"), F.col("c_id").alias("b"), F.col("of").alias("of_a"), F.col("c_of").alias("of_b")).distinct()
         pairs = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-        near = stored(pairs.mapInArrow(_similar, "a long, b long"), "near-links")
-        links = near if links is None else links.unionByName(near)
-        labels = stored(component_labels(links), "near-classes")
-        buckets = _closer(labels, buckets.where("turn > bound"))
+        near = stored(pairs.mapInArrow(_similar, "of_a long, of_b long"), "near-links")
+        merged = stored(component_labels(near), "merged-classes")
+        classes = _relabelled(classes, merged, "class_id")
+        buckets = _undecided(_relabelled(buckets.where("turn > bound").drop("bound"), merged, "of"))
         share *= 2
 
-    classes = texts.select("digest", "id")
-    if labels is not None:
-        classes = classes.join(labels.toDF("id", "label"), "id", "left").select("digest", F.coalesce("label", "id").alias("class_id"))
-    else:
-        classes = classes.select("digest", F.col("id").alias("class_id"))
     member = stored(signed.select("id", "digest").join(stored(classes, "text-classes"), "digest").select("id", "class_id"), "near-members")
     sizes = stored(member.groupBy("class_id").agg(F.count("*").alias("class_size")), "class-sizes")
     return member.join(sizes, "class_id").select(F.col("id").alias("doc_id"), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"))
