@@ -53,12 +53,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_adjacency(lines: DataFrame) -> DataFrame:
+def parse_adjacency(lines: DataFrame, skip_empty: bool = False) -> DataFrame:
     """Friend-list lines to ``src, line_no, user_id, friends``.
 
     A line with fewer than two tab fields is dropped.  Trailing empty entries of the friend
     field are ignored, so ``7<TAB>,,`` gives an empty array.  Ids are base-10 integers with
-    optional leading zeros; any other id fails the job.  ``friends`` keeps order and repeats.
+    optional leading zeros; any other id fails the job, an empty inner entry too unless
+    ``skip_empty`` is set.  ``friends`` keeps order and repeats.
     """
     fields = split_keep_inner(F.col("line"), "\t")
     staged = lines.select("src", "line_no", fields.alias("fields"))
@@ -67,6 +68,8 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     entries = F.when(friend_text == F.lit(""), F.array().cast("array<string>")).otherwise(
         split_keep_inner(friend_text, ",")
     )
+    if skip_empty:
+        entries = F.filter(entries, lambda s: s != "")
     # Parsing is guarded by the keep test itself, so a dropped line can never raise, whatever
     # order the optimizer gives the filters.
     parsed = staged.select(

@@ -115,14 +115,16 @@ def daily_new_view(spark: SparkSession, state: str) -> DataFrame:
 
 
 def maintain_hourly_listings(spark: SparkSession, source: str, state: str, watermark: str = "2 days") -> DataFrame:
-    """Hourly listing counts per channel; rows later than the watermark are dropped.
+    """Hourly listing counts per channel; rows that arrived later than ``watermark`` are dropped.
 
-    The watermark trails the latest ``listed_at`` seen by ``watermark``; a row whose hour
-    window has already been closed by it is not counted.  Counts are emitted in update mode
-    and the latest emitted value of each window is the result.
+    A row's own delay decides, so the result does not depend on how rows are spread over files.
+    The stream's watermark only bounds the state: it trails the latest ``listed_at`` by as much,
+    and closes no hour that a row in time still belongs to.  Counts are emitted in update mode and
+    the latest emitted value of each window is the result.
     """
     counts = (
         stream_source(spark, source, EDGE_LOG_SCHEMA)
+        .where(F.expr(f"ingested_at <= listed_at + INTERVAL {watermark}"))
         .withWatermark("listed_at", watermark)
         .groupBy(F.window("listed_at", "1 hour"), "channel")
         .agg(F.count(F.lit(1)).alias("n_listings"))

@@ -46,3 +46,11 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch):
     second.write.parquet(os.path.join(landing, "p2"))
     got = {(r.hour_start, r.channel): r.n_listings for r in friends.maintain_hourly_listings(spark, landing + "/*", state).collect()}
     assert got == {(dt.datetime(2026, 3, 10, 12), "app"): 2, (dt.datetime(2026, 3, 9, 12), "app"): 1}
+
+
+def test_hourly_counts_do_not_depend_on_the_number_of_files(spark, scratch):
+    t = dt.datetime(2026, 3, 10, 12, 30)
+    rows = [(1, 2, t, t, "app"), (4, 5, t - dt.timedelta(days=1), t, "app"), (6, 7, t - dt.timedelta(days=5), t, "app")]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "log", "all"))
+    counts = friends.maintain_hourly_listings(spark, os.path.join(scratch, "log", "*"), os.path.join(scratch, "one"))
+    assert sorted(r.hour_start.day for r in counts.collect()) == [9, 10]
