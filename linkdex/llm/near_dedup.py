@@ -76,7 +76,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + places[:, k])
                 bands[i] = key
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.binary()), lists], ["id", "digest", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.binary()), pa.array(np.diff(at)), lists], ["id", "digest", "bytes", "bands"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,45 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = np.unique(a), np.unique(b)
             both = len(np.intersect1d(a, b, assume_unique=True))
             near.append(both >= SIMILARITY * (len(a) + len(b) - both))
-        yield batch.select(["of_a", "of_b"]).filter(pa.array(near, pa.bool_()))
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def shared_runs(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of ``sets`` (each without repeats) have in common."""
+    values, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    order = order[holders[column[order]] > 1]
+    row, column = row[order], column[order]
+    shared = np.diag([float(len(s)) for s in sets])
+    own = np.diag_indices(len(sets))
+    for low in range(0, len(values), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        if a < b:
+            held, at = np.unique(column[a:b], return_inverse=True)
+            table = np.zeros((len(sets), len(held)), np.float32)
+            table[row[a:b], at] = 1
+            product = table @ table.T
+            product[own] = 0
+            shared += product
+    return shared
+
+
+def _linked(tile: pa.Table) -> pa.Table:
+    """Links between the classes of a tile that hold similar documents, one for each class and group."""
+    texts = tile.column("text").combine_chunks()
+    of = tile.column("of").to_numpy()
+    shared = shared_runs([np.unique(s) for s in shingles(texts)])
+    size = np.diag(shared)
+    near = shared >= SIMILARITY * (size[:, None] + size - shared)
+    label = of
+    while True:
+        lower = np.where(near, label, np.iinfo(np.int64).max).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    links = np.unique(np.stack([of, label], axis=1)[of != label], axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def _relabelled(table: DataFrame, merged: DataFrame, column: str) -> DataFrame:
@@ -96,12 +134,31 @@ def _relabelled(table: DataFrame, merged: DataFrame, column: str) -> DataFrame:
 
 
 def _undecided(buckets: DataFrame) -> DataFrame:
-    """The rows of bands that hold more than one class."""
-    several = buckets.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("band")
-    return stored(buckets.join(stored(several, "open-bands"), "band", "left_semi"), "near-bands")
+    """The rows of bands that hold more than one class, with the first document of the band and its class."""
+    first = F.min_by(F.struct("id", "of"), "turn")
+    bands = buckets.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), first.alias("first"))
+    bands = bands.where("low < high").select("band", F.col("first.id").alias("first"), F.col("first.of").alias("first_of"))
+    return stored(buckets.join(stored(bands, "open-bands"), "band"), "near-bands")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def _tiles(buckets: DataFrame, rows: int, size: int) -> DataFrame:
+    """``tile, id, of``: documents of a band dealt so that any two meet unless both are of the first one's class.
+
+    Each band's documents of that class and its others are dealt to pieces of about ``rows``
+    documents or ``size`` bytes; a tile is two pieces, at least one of them of others.
+    """
+    buckets = buckets.withColumn("other", F.col("of") != F.col("first_of"))
+
+    def pieces(which: str):
+        return F.expr(f"cast(ceil(greatest(count_if({which}) / {rows}, sum(if({which}, bytes, 0)) / {size})) as int)")
+
+    counts = stored(buckets.groupBy("band").agg(pieces("other").alias("others"), pieces("NOT other").alias("firsts")), "band-pieces")
+    dealt = buckets.join(counts, "band").withColumn("piece", F.expr("if(other, pmod(hash(id), others), others + pmod(hash(id), firsts))"))
+    dealt = dealt.withColumn("with", F.explode(F.expr("sequence(0, if(other, others + firsts, others) - 1)"))).where("with <> piece")
+    return dealt.select(F.struct("band", F.least("piece", "with").alias("i"), F.greatest("piece", "with").alias("j")).alias("tile"), "id", "of")
+
+
+def near_copies(docs: DataFrame, tile_rows: int = 256, tile_bytes: int = 4 << 20) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for each row of ``docs``.
 
     Documents are linked if the Jaccard similarity of their sets of five-word runs is 0.8 or more;
@@ -110,36 +167,29 @@ def near_copies(docs: DataFrame) -> DataFrame:
     words are one document here, texts without words too.  Documents without ``doc_id`` count
     under a negative number; repeated rows share their fate.
 
-    Within a band, some documents are compared with all others that are not yet in their class:
-    first one, then in each turn twice as many as before, until every band holds one class or has
-    had all its documents compared.  A large group of copies closes after a turn or two, so its
-    pairs are never listed; no pair that shares a band and may still join two classes is left out.
+    First, one document of each band is compared with all others in it, which joins most of a large
+    group of copies.  Then, in bands that still hold several classes, all documents outside the
+    first one's class are compared with the whole band, in tiles of about twice ``tile_rows``
+    documents or ``tile_bytes`` bytes.  A tile returns links between classes, never its pairs.
     """
     own = docs.select("doc_id", text_id().alias("id"), "text")
-    signed = stored(own.select("id", "text").mapInArrow(_sign, "id long, digest binary, bands array<long>"), "signatures")
-    texts = stored(signed.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands")), "distinct-texts")
-    buckets = texts.select("id", F.explode("bands").alias("band"))
-    buckets = buckets.select("band", "id", F.xxhash64("id").alias("turn"), F.col("id").alias("of"))
+    signed = own.select("id", "text").mapInArrow(_sign, "id long, digest binary, bytes long, bands array<long>")
+    signed = stored(signed, "signatures")
+    texts = signed.groupBy("digest").agg(F.min("id").alias("id"), F.min_by(F.struct("bytes", "bands"), "id").alias("first"))
+    texts = stored(texts.select("digest", "id", "first.*"), "distinct-texts")
+    buckets = texts.select("id", "bytes", F.explode("bands").alias("band"), F.xxhash64("id").alias("turn"), F.col("id").alias("of"))
     buckets = _undecided(buckets)
     bodies = own.select("id", "text").join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     bodies = stored(bodies, "near-texts")
 
-    classes = texts.select("digest", F.col("id").alias("class_id"))
-    share = 1
-    while not buckets.isEmpty():
-        # The turns of those left are evenly spread above the lowest, so this bound picks about `share` of them.
-        bound = F.expr(f"cast(least(9.2e18D, min(turn) + (9.2e18D - min(turn)) / count(*) * {share - 1}) as long)")
-        bounds = stored(buckets.groupBy("band").agg(F.greatest(F.min("turn"), bound).alias("bound")), "band-bounds")
-        buckets = buckets.join(bounds, "band")
-        centres = stored(buckets.where("turn <= bound").select("band", F.col("turn").alias("c_turn"), F.col("id").alias("c_id"), F.col("of").alias("c_of")), "band-centres")
-        met = buckets.join(centres, "band").where("of <> c_of AND (turn > c_turn OR turn = c_turn AND id > c_id)")
-        pairs = met.select(F.col("id").alias("a"), F.col("c_id").alias("b"), F.col("of").alias("of_a"), F.col("c_of").alias("of_b")).distinct()
-        pairs = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-        near = stored(pairs.mapInArrow(_similar, "of_a long, of_b long"), "near-links")
-        merged = stored(component_labels(near), "merged-classes")
-        classes = _relabelled(classes, merged, "class_id")
-        buckets = _undecided(_relabelled(buckets.where("turn > bound").drop("bound"), merged, "of"))
-        share *= 2
+    pairs = buckets.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    pairs = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+    stars = stored(component_labels(stored(pairs.mapInArrow(_similar, "a long, b long"), "near-links")), "star-classes")
+    buckets = _undecided(_relabelled(buckets.drop("first", "first_of"), stars, "of"))
+    tiles = _tiles(buckets, tile_rows, tile_bytes).join(bodies, "id")
+    links = stored(tiles.groupBy("tile").applyInArrow(_linked, "a long, b long"), "tile-links")
+    merged = stored(component_labels(links), "merged-classes")
+    classes = _relabelled(_relabelled(texts.select("digest", F.col("id").alias("class_id")), stars, "class_id"), merged, "class_id")
 
     member = stored(signed.select("id", "digest").join(stored(classes, "text-classes"), "digest").select("id", "class_id"), "near-members")
     sizes = stored(member.groupBy("class_id").agg(F.count("*").alias("class_size")), "class-sizes")

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from linkdex.llm.near_dedup import near_copies, signature, without_near_copies
+from linkdex.llm.near_dedup import near_copies, shared_runs, signature, without_near_copies
 from linkdex.llm.words import mixed
 
 
@@ -36,8 +36,8 @@ def brute_force(rows):
     return {i: (find(i), size[find(i)], find(i) == i) for i in sets}
 
 
-def result(docs):
-    return {r.doc_id: (r.class_id, r.class_size, r.kept) for r in near_copies(docs).collect()}
+def result(docs, **sizes):
+    return {r.doc_id: (r.class_id, r.class_size, r.kept) for r in near_copies(docs, **sizes).collect()}
 
 
 def numbered(a, b):
@@ -74,6 +74,20 @@ def test_chain_and_large_group(documents):
     assert result(documents(rows)) == brute_force(enumerate(rows))
 
 
+def test_shared_runs_counts_common_values():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 20_000, n)) for n in (0, 1, 9_000, 15_000, 9_000)]
+    assert shared_runs(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
+def test_loose_group_in_small_tiles(documents):
+    rng = random.Random(2)
+    base = numbered(0, 300)
+    rows = [edited(base, set(rng.sample(range(300), rng.randrange(0, 14)))) for _ in range(200)]
+    assert result(documents(rows), tile_rows=7) == brute_force(enumerate(rows))
+    assert result(documents(rows), tile_bytes=20_000) == brute_force(enumerate(rows))
+
+
 def test_sample_equals_brute_force(sample):
     expected = brute_force([(r.doc_id, r.text) for r in sample.collect()])
     assert result(sample) == expected
