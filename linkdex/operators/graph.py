@@ -58,14 +58,12 @@ def linked_pairs(edges: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     return grouped.select(*cols)
 
 
-def common_neighbor_values(pairs: DataFrame, values: DataFrame, out: str = "common") -> DataFrame:
-    """Per pair, the sorted distinct values both users hold; empty unless the pair is reciprocal.
+def _matches(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """``user_a, user_b, _v``: one row per value that both users of a reciprocal pair hold.
 
     ``pairs`` has ``user_a, user_b, reciprocal, size_a, size_b``; ``values`` holds distinct
-    ``(user_id, value)`` rows, where ``value`` may be null (null counts as one value and sorts
-    first).  Each reciprocal pair expands the values of its smaller end and keeps those the
-    other end also holds (null-safe semi-join), then the matches are grouped back per pair.
-    Every input pair gets a row.
+    ``(user_id, value)`` rows.  Each reciprocal pair expands the values of its smaller end and
+    keeps those the other end also holds (null-safe semi-join).
     """
     small_is_a = (F.col("size_a") < F.col("size_b")) | (
         (F.col("size_a") == F.col("size_b")) & (F.col(A) <= F.col(B))
@@ -79,10 +77,19 @@ def common_neighbor_values(pairs: DataFrame, values: DataFrame, out: str = "comm
     small = values.select(F.col("user_id").alias("_x"), F.col("value").alias("_v"))
     other = values.select(F.col("user_id").alias("_y2"), F.col("value").alias("_v2"))
     expanded = rec.join(small, "_x")
-    matched = expanded.join(
+    return expanded.join(
         other, (F.col("_y") == F.col("_y2")) & F.col("_v").eqNullSafe(F.col("_v2")), "left_semi"
-    )
-    grouped = matched.groupBy(A, B).agg(
+    ).select(A, B, "_v")
+
+
+def common_neighbor_values(pairs: DataFrame, values: DataFrame, out: str = "common") -> DataFrame:
+    """Per pair, the sorted distinct values both users hold; empty unless the pair is reciprocal.
+
+    ``pairs`` has ``user_a, user_b, reciprocal, size_a, size_b``; ``values`` holds distinct
+    ``(user_id, value)`` rows, where ``value`` may be null (null counts as one value and sorts
+    first).  Every input pair gets a row.
+    """
+    grouped = _matches(pairs, values).groupBy(A, B).agg(
         F.transform(F.sort_array(F.collect_list(F.struct(F.col("_v").alias("v")))), lambda s: s["v"]).alias(out)
     )
     value_type = values.schema["value"].dataType.simpleString()
@@ -106,8 +113,12 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
 
 
 def mutual_friend_counts(edges: DataFrame) -> DataFrame:
-    """``user_a, user_b, n_mutual``: the size of each pair's mutual list."""
-    return mutual_friends(edges).select(A, B, F.size("mutual").cast("bigint").alias("n_mutual"))
+    """``user_a, user_b, n_mutual``: the size of each pair's mutual list, counted without building it."""
+    values = edges.select("user_id", F.col("friend_id").alias("value"))
+    pairs = linked_pairs(edges, out_sizes(values))
+    none = pairs.select(A, B, F.lit(0).cast("bigint").alias("n"))
+    found = _matches(pairs, values).select(A, B, F.lit(1).cast("bigint").alias("n"))
+    return found.unionByName(none).groupBy(A, B).agg(F.sum("n").alias("n_mutual"))
 
 
 def canonical_pairs(wanted: DataFrame, first: str = A, second: str = B) -> DataFrame:
@@ -125,15 +136,23 @@ def select_pairs(df: DataFrame, wanted: DataFrame) -> DataFrame:
 def mutual_friends_for_pairs(edges: DataFrame, wanted: DataFrame) -> DataFrame:
     """Mutual friends computed only for the requested pairs that are linked.
 
-    The requested pairs are restricted before the intersection, so the cost follows the
-    request, not the whole graph.
+    Only edges between requested users are paired, so beyond one count of each user's friends
+    the cost follows the request, not the whole graph.
     """
     values = edges.select("user_id", F.col("friend_id").alias("value"))
-    pairs = linked_pairs(edges, out_sizes(values))
-    pairs = pairs.join(canonical_pairs(wanted), [A, B], "left_semi")
+    keyed = edges.withColumn(A, F.least("user_id", "friend_id")).withColumn(B, F.greatest("user_id", "friend_id"))
+    asked = select_pairs(keyed, wanted).select("user_id", "friend_id")
+    pairs = linked_pairs(asked, out_sizes(values))
     return common_neighbor_values(pairs, values, "mutual")
 
 
+def latest_listings(log: DataFrame) -> DataFrame:
+    """``user_a, user_b``: each user with the friend they listed last; ties go to the smaller id."""
+    last = F.min(F.struct((-F.unix_micros("listed_at")).alias("age"), "friend_id"))["friend_id"]
+    latest = log.where("friend_id IS NOT NULL").groupBy("user_id").agg(last.alias("friend_id"))
+    return canonical_pairs(latest, "user_id", "friend_id")
+
+
 def pairs_with_user(edges: DataFrame, user_id: int) -> DataFrame:
     """Every linked pair that includes ``user_id``, as ``user_a, user_b``."""
     touching = edges.where((F.col("user_id") == user_id) | (F.col("friend_id") == user_id))
@@ -175,6 +194,11 @@ def friend_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def degree_distribution(counts: DataFrame) -> DataFrame:
+    """``n_friends, n_users``: how many users list each number of distinct friends."""
+    return counts.groupBy("n_friends").agg(F.count("*").alias("n_users"))
+
+
 def top_degree_users(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with the most distinct listed friends, ties to the smaller id.
 
@@ -201,16 +225,18 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def triangle_count(edges: DataFrame) -> DataFrame:
     """Number of sets of three users who are pairwise reciprocal friends.
 
-    Each friendship intersects the neighbour sets of its two ends (expanding the smaller
-    end); every triangle is then found once from each of its three edges.
+    Each friendship points from the user with fewer friends to the one with more (ties by id), so
+    a triangle is found once, from its first user, and no user points to many others, hubs included.
     """
     friendships = undirected_friendships(edges)
-    values = both_directions(friendships).select("user_id", F.col("friend_id").alias("value"))
-    pairs = linked_pairs(
-        both_directions(friendships), out_sizes(values)
-    )
-    common = common_neighbor_values(pairs, values, "common")
-    return common.agg((F.coalesce(F.sum(F.size("common")), F.lit(0)) / 3).cast("bigint").alias("n_triangles"))
+    degrees = out_sizes(both_directions(friendships))
+    low = degrees.select(F.col("user_id").alias(A), F.struct("size", "user_id").alias("_a"))
+    high = degrees.select(F.col("user_id").alias(B), F.struct("size", "user_id").alias("_b"))
+    ranked = friendships.join(low, A).join(high, B)
+    arrows = ranked.select(F.least("_a", "_b")["user_id"].alias("x"), F.greatest("_a", "_b")["user_id"].alias("y"))
+    paths = arrows.join(arrows.toDF("y", "z"), "y")
+    closed = paths.join(arrows.toDF("x", "z"), ["x", "z"], "left_semi")
+    return closed.agg(F.count("*").alias("n_triangles"))
 
 
 def one_sided_edges(log: DataFrame) -> DataFrame:

@@ -155,11 +155,10 @@ def late_arrivals(log: DataFrame) -> DataFrame:
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
-    """Each distinct log row once, in the order its first copy was stored.
+    """Each distinct log row once, in order of arrival, whatever order its files are read in.
 
-    The storage position is taken right at the scan; the earliest position of each group of
-    copies is kept and the result is sorted by it, so arrival order survives.
+    Rows that arrived at the same moment keep the order in which their first copies were read.
     """
     positioned = log.select(*LOG_COLUMNS, F.monotonically_increasing_id().alias("_pos"))
     first = positioned.groupBy(*LOG_COLUMNS).agg(F.min("_pos").alias("_pos"))
-    return first.orderBy("_pos").select(*LOG_COLUMNS)
+    return first.orderBy("ingested_at", "_pos").select(*LOG_COLUMNS)

@@ -41,6 +41,17 @@ def hub_mutual_friends(spark: SparkSession, data_dir: str, hub: int = HUB_ACCOUN
     return g.mutual_friends_for_pairs(edges, g.pairs_with_user(edges, hub))
 
 
+def requested_pairs_mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual friends of each user and the friend they listed last."""
+    log = read_edge_log(spark, data_dir)
+    return g.mutual_friends_for_pairs(g.edge_set(log), g.latest_listings(log))
+
+
+def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users list each number of distinct friends."""
+    return g.degree_distribution(g.friend_counts(read_edge_log(spark, data_dir)))
+
+
 def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: distinct friends listed, distinct listers, and ids in both sets."""
     return g.friend_counts(read_edge_log(spark, data_dir))
@@ -126,6 +137,18 @@ SELECT ids.id AS user_id, coalesce(o.n, 0)::BIGINT AS n_friends, coalesce(i.n, 0
 FROM ids LEFT JOIN o USING (id) LEFT JOIN i USING (id) LEFT JOIN r USING (id)
 """
 
+FRIEND_DEGREE_DISTRIBUTION_SQL = f"""
+SELECT n_friends, count(*) AS n_users FROM ({FRIEND_COUNTS_SQL}) GROUP BY n_friends
+"""
+
+REQUESTED_PAIRS_MUTUAL_FRIENDS_SQL = f"""
+SELECT m.* FROM ({MUTUAL_FRIENDS_SQL}) m SEMI JOIN (
+  SELECT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b
+  FROM friend_edges WHERE friend_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY listed_at DESC, friend_id) = 1
+) r ON m.user_a = r.a AND m.user_b = r.b
+"""
+
 TOP_DEGREE_USERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n_friends DESC, user_id) AS INTEGER) AS rank, user_id, n_friends
 FROM ({FRIEND_COUNTS_SQL}) ORDER BY n_friends DESC, user_id LIMIT 20

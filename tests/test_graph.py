@@ -150,3 +150,12 @@ def test_recommendations_match_brute_force(spark):
 def test_long_chains_settle_in_any_order_of_ids(spark, order):
     log = edge_log(spark, list(zip(order, order[1:], strict=False)))
     assert {tuple(r) for r in connected_components(log).collect()} == {(i, 1) for i in order}
+
+
+def test_degree_distribution_and_pairs_in_either_order(spark):
+    log = edge_log(spark, [(1, 2), (2, 1), (1, 3), (2, 3), (3, 3), (4, None), (1, 2)])
+    degrees = g.degree_distribution(g.friend_counts(log)).collect()
+    assert sorted(map(tuple, degrees)) == [(0, 2), (2, 2)]
+    wanted = spark.createDataFrame([(2, 1), (1, 2), (3, 3), (3, 4)], "user_a bigint, user_b bigint")
+    asked = g.mutual_friends_for_pairs(g.edge_set(log), wanted).collect()
+    assert sorted(map(tuple, asked)) == [(1, 2, [3]), (3, 3, [])]

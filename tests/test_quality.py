@@ -55,6 +55,8 @@ def test_repeats_lateness_and_dedup(spark):
     reps = {(r.user_id, r.friend_id, r.n_copies) for r in q.repeated_rows(log).collect()}
     assert reps == {(1, 2, 2), (3, None, 2)}
     assert q.dedup_log(log).count() == 3
+    later = log.selectExpr("user_id + 10 AS user_id", "friend_id", "listed_at", "ingested_at + INTERVAL 1 DAY AS ingested_at", "channel")
+    assert [r.user_id > 10 for r in q.dedup_log(later.unionByName(log)).collect()] == [False] * 3 + [True] * 3
     late = spark.createDataFrame(
         [(1, 2, dt.datetime(2026, 1, 1, 23), dt.datetime(2026, 1, 3, 0, 0, 1), "app"),
          (1, 3, dt.datetime(2026, 1, 1, 1), dt.datetime(2026, 1, 1, 2), "app")],
