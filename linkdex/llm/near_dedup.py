@@ -168,8 +168,8 @@ def near_copies(docs: DataFrame, tile_rows: int = 256, tile_bytes: int = 4 << 20
     under a negative number; repeated rows share their fate.
 
     First, one document of each band is compared with all others in it, which joins most of a large
-    group of copies.  Then, in bands that still hold several classes, all documents outside the
-    first one's class are compared with the whole band, in tiles of about twice ``tile_rows``
+    group of copies.  That one is then done.  If the rest of the band still holds several classes,
+    all documents outside the next one's class are compared with the whole rest, in tiles of about twice ``tile_rows``
     documents or ``tile_bytes`` bytes.  A tile returns links between classes, never its pairs.
     """
     own = docs.select("doc_id", text_id().alias("id"), "text")
@@ -185,7 +185,7 @@ def near_copies(docs: DataFrame, tile_rows: int = 256, tile_bytes: int = 4 << 20
     pairs = buckets.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     pairs = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
     stars = stored(component_labels(stored(pairs.mapInArrow(_similar, "a long, b long"), "near-links")), "star-classes")
-    buckets = _undecided(_relabelled(buckets.drop("first", "first_of"), stars, "of"))
+    buckets = _undecided(_relabelled(buckets.where("id <> first").drop("first", "first_of"), stars, "of"))
     tiles = _tiles(buckets, tile_rows, tile_bytes).join(bodies, "id")
     links = stored(tiles.groupBy("tile").applyInArrow(_linked, "a long, b long"), "tile-links")
     merged = stored(component_labels(links), "merged-classes")
