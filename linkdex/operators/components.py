@@ -1,13 +1,14 @@
 """Connected components by randomised contraction.
 
-Each round every vertex joins the neighbour, or itself, that comes first in a fresh random order,
-and then takes over that vertex's own choice.  The vertices that were chosen are the next round's
-graph.  A constant share of the vertices is expected to go each round whatever the graph's shape,
-so long chains in any order of ids settle in a logarithmic number of rounds.  There is no limit
-on the rounds.
-
-Each round's tables are checkpointed to the session's shared folder, which cuts the lineage: a
-lost executor recomputes at most one round, and plans do not grow with the rounds.
+Each round every vertex joins the neighbour, or itself, that comes first in a random order, and
+then takes over that vertex's own choice.  The vertices that were chosen are the next round's
+graph.  A fresh order every second round makes a constant share of the vertices go whatever the
+graph's shape, so long chains in any order of ids settle in a logarithmic number of rounds.  The
+round that keeps its order finishes stars: their first vertex is the centre by then.  There is no
+limit on the rounds.
+
+Each round's tables are written to the session's shared folder, which cuts the lineage: a lost
+executor recomputes at most one round, and plans do not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdex.session import shared_dir
+from linkdex.session import stored
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -23,26 +24,25 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest id of the component.  Links from an id to itself are ignored.
     """
-    shared_dir(links.sparkSession)
-    pairs = links.toDF("a", "b").where("a <> b")
-    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    both = F.inline(F.expr("array(struct(a, b), struct(b, a))")).alias("a", "b")
+    links = stored(links.toDF("a", "b").where("a <> b").select(both).distinct(), "component-links")
     steps = []
     while not links.isEmpty():
-        turn = F.lit(len(steps))
+        turn = F.lit(len(steps) // 2)
         first = F.min(F.struct(F.xxhash64("b", turn).alias("rank"), F.col("b").alias("id")))
         own = F.struct(F.xxhash64("a", turn).alias("rank"), F.col("a").alias("id"))
-        chosen = links.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("id"), F.least("first", own)["id"].alias("root")).checkpoint()
-        step = chosen.join(chosen.toDF("root", "next"), "root").select("id", F.col("next").alias("root")).checkpoint()
-        links = links.join(step.toDF("a", "c"), "a").join(step.toDF("b", "d"), "b").where("c <> d").select(F.col("c").alias("a"), F.col("d").alias("b")).distinct().checkpoint()
+        chosen = links.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("id"), F.least("first", own)["id"].alias("root"))
+        step = stored(chosen.join(chosen.toDF("root", "next"), "root").select("id", F.col("next").alias("root")), "component-step")
+        links = links.join(step.toDF("a", "c"), "a").join(step.toDF("b", "d"), "b").where("c <> d")
+        links = stored(links.select(F.col("c").alias("a"), F.col("d").alias("b")).distinct(), "component-links")
         steps.append(step)
     if not steps:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
     labels = steps.pop()
     while steps:
         labels = steps.pop().join(labels.toDF("root", "last"), "root", "left").select("id", F.coalesce("last", "root").alias("root"))
-    labels = labels.checkpoint()
     smallest = labels.groupBy("root").agg(F.min("id").alias("component_id"))
-    return labels.join(smallest, "root").select("id", "component_id")
+    return stored(labels.join(smallest, "root").select("id", "component_id"), "component-labels")
 
 
 def connected_components(log: DataFrame) -> DataFrame:
