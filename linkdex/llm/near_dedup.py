@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdex.llm.tables import stored, text_id
+from linkdex.llm.tables import text_id
 from linkdex.llm.words import RunHashes, mixed, slices, split, utf8
 from linkdex.operators.components import component_labels
+from linkdex.session import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -184,11 +185,10 @@ def near_copies(docs: DataFrame, tile_rows: int = 256, tile_bytes: int = 4 << 20
 
     pairs = buckets.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     pairs = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-    stars = stored(component_labels(stored(pairs.mapInArrow(_similar, "a long, b long"), "near-links")), "star-classes")
+    stars = component_labels(pairs.mapInArrow(_similar, "a long, b long"))
     buckets = _undecided(_relabelled(buckets.where("id <> first").drop("first", "first_of"), stars, "of"))
     tiles = _tiles(buckets, tile_rows, tile_bytes).join(bodies, "id")
-    links = stored(tiles.groupBy("tile").applyInArrow(_linked, "a long, b long"), "tile-links")
-    merged = stored(component_labels(links), "merged-classes")
+    merged = component_labels(tiles.groupBy("tile").applyInArrow(_linked, "a long, b long"))
     classes = _relabelled(_relabelled(texts.select("digest", F.col("id").alias("class_id")), stars, "class_id"), merged, "class_id")
 
     member = stored(signed.select("id", "digest").join(stored(classes, "text-classes"), "digest").select("id", "class_id"), "near-members")

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdex.llm.tables import stored, text_id
+from linkdex.llm.tables import text_id
 from linkdex.llm.words import RunHashes, lowest, slices, split, utf8
+from linkdex.session import stored
 
 #: Words of a passage that counts as repeated.
 WINDOW = 35

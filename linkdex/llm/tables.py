@@ -1,22 +1,10 @@
-"""Intermediate tables that several jobs read: written once to the shared folder."""
+"""The number under which positions in a document's text are kept."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkdex.session import fresh_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new path in the shared folder, and read from there.
-
-    It cuts the lineage: a lost executor costs a reread of this table, not the work behind it.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_id() -> Column:
     """The ``doc_id`` of a document; for one without, a negative number made from its text.
