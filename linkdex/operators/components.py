@@ -24,7 +24,7 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest id of the component.  Links from an id to itself are ignored.
     """
-    both = F.inline(F.expr("array(struct(a, b), struct(b, a))")).alias("a", "b")
+    both = F.expr("inline(array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a)))")
     links = stored(links.toDF("a", "b").where("a <> b").select(both).distinct(), "component-links")
     steps = []
     while not links.isEmpty():
