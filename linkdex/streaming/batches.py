@@ -2,12 +2,15 @@
 
 The log is applied in arrival batches (UTC date of ``ingested_at``).  Applying batch ``d``
 writes a version folder holding the rows of every key the batch touches, recomputed from
-the log rows received up to ``d`` -- an upsert of those keys.  The stored table is the
-latest version of each key over the *committed prefix*: the unbroken run of dates, oldest
-first, whose version carries Spark's ``_SUCCESS`` marker.  Hence:
+the log rows received up to ``d`` -- an upsert of those keys.  A version's name also tells how
+many rows the log held up to the end of ``d``, so more rows for a day make that day and the
+later ones due again.  The stored table is the latest version of each key over the *committed
+prefix*: the unbroken run of batches, oldest first, whose version carries Spark's ``_SUCCESS``
+marker.  Hence:
 
 * after a stop, a rerun applies exactly the batches not yet committed and the table never
   reflects a later batch while an earlier one is missing;
+* a run in the middle of a day takes what has arrived, and the next run adds the rest;
 * applying a batch again rewrites the same rows, which changes nothing;
 * because a version depends only on the log up to its date, independent versions are
   computed concurrently (Spark runs jobs from several threads), which hides the per-job
@@ -22,8 +25,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,23 +54,25 @@ PAIR_ROWS = T.StructType(
 )
 
 
-def arrival_dates(log: DataFrame) -> list[dt.date]:
-    """The distinct arrival dates, oldest first (one small row per day)."""
-    return [r[0] for r in log.select(utc_day(F.col("ingested_at")).alias("d")).distinct().orderBy("d").collect()]
+class Batch(NamedTuple):
+    """A day of arrivals and the number of log rows received up to its end."""
 
+    day: dt.date
+    rows: int
 
-def _version(table: str, day: dt.date) -> str:
-    return f"{table}/v={day.isoformat()}"
 
+def arrival_batches(log: DataFrame) -> list[Batch]:
+    """The batches of the log, oldest first (one small row per day)."""
+    per_day = log.groupBy(utc_day(F.col("ingested_at")).alias("day")).count().orderBy("day").collect()
+    return [Batch(r[0], rows) for r, rows in zip(per_day, accumulate(r[1] for r in per_day), strict=True)]
 
-def committed_prefix(spark: SparkSession, table: str, dates: list[dt.date]) -> list[dt.date]:
-    """Dates applied without a gap, oldest first."""
-    out = []
-    for d in dates:
-        if not exists(spark, f"{_version(table, d)}/_SUCCESS"):
-            break
-        out.append(d)
-    return out
+
+def _version(table: str, batch: Batch) -> str:
+    return f"{table}/v={batch.day.isoformat()}/rows={batch.rows}"
+
+
+def _applied(spark: SparkSession, table: str, batch: Batch) -> bool:
+    return exists(spark, f"{_version(table, batch)}/_SUCCESS")
 
 
 def _apply(
@@ -74,34 +81,38 @@ def _apply(
     table: str,
     rows_for: Callable[[DataFrame, dt.date], DataFrame],
     parallelism: int,
-) -> list[dt.date]:
-    dates = arrival_dates(log)
-    pending = [d for d in dates if not exists(spark, f"{_version(table, d)}/_SUCCESS")]
+) -> list[Batch]:
+    batches = arrival_batches(log)
 
-    def apply_one(day: dt.date) -> None:
-        rows_for(log, day).write.mode("overwrite").parquet(_version(table, day))
+    def apply_one(batch: Batch) -> None:
+        rows_for(log, batch.day).write.mode("overwrite").parquet(_version(table, batch))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(apply_one, pending))
-    return dates
+        list(pool.map(apply_one, [b for b in batches if not _applied(spark, table, b)]))
+    return batches
 
 
-def _latest(spark: SparkSession, table: str, dates: list[dt.date], keys: list[str], schema: T.StructType) -> DataFrame:
-    prefix = committed_prefix(spark, table, dates)
+def _latest(spark: SparkSession, table: str, batches: list[Batch], keys: list[str], schema: T.StructType) -> DataFrame:
+    prefix = list(takewhile(lambda b: _applied(spark, table, b), batches))
     if not prefix:
         return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("v", T.DateType())])
-    stored = spark.read.schema(full).parquet(table).where(F.col("v") <= F.lit(prefix[-1]))
+    full = T.StructType(schema.fields + [T.StructField("v", T.DateType()), T.StructField("rows", T.LongType())])
+    stored = spark.read.schema(full).parquet(table).where(F.col("v") <= F.lit(prefix[-1].day))
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = stored.groupBy(*keys).agg(F.max(F.struct("v", *values)).alias("_l"))
+    latest = stored.groupBy(*keys).agg(F.max(F.struct("v", "rows", *values)).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
 
 
+def _midnight(day: dt.date) -> Column:
+    """The start of a UTC day, to compare with a plain column so that Parquet can skip row groups."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.UTC))
+
+
 def friend_list_rows(log: DataFrame, day: dt.date) -> DataFrame:
     """Rows of the users mentioned on ``day``, over every log row received up to ``day``."""
-    arrived = utc_day(F.col("ingested_at"))
-    users = log.where(arrived == F.lit(day)).select("user_id").distinct()
-    received = log.where(arrived <= F.lit(day)).join(users, "user_id", "left_semi")
+    received = log.where(F.col("ingested_at") < _midnight(day + dt.timedelta(days=1)))
+    users = received.where(F.col("ingested_at") >= _midnight(day)).select("user_id").distinct()
+    received = received.join(users, "user_id", "left_semi")
     return received.groupBy("user_id").agg(
         F.sort_array(F.collect_set("friend_id")).alias("friends"),
         F.max("listed_at").alias("last_listed_at"),
@@ -110,21 +121,16 @@ def friend_list_rows(log: DataFrame, day: dt.date) -> DataFrame:
 
 def upsert_friend_lists(spark: SparkSession, log: DataFrame, table: str, parallelism: int = 8) -> DataFrame:
     """Apply every uncommitted arrival batch to the friend-list table at ``table``."""
-    dates = _apply(spark, log, table, friend_list_rows, parallelism)
-    return friend_lists_view(spark, table, dates)
-
-
-def friend_lists_view(spark: SparkSession, table: str, dates: list[dt.date]) -> DataFrame:
-    return _latest(spark, table, dates, ["user_id"], FRIEND_LISTS)
+    batches = _apply(spark, log, table, friend_list_rows, parallelism)
+    return _latest(spark, table, batches, ["user_id"], FRIEND_LISTS)
 
 
 def mutual_rows(log: DataFrame, day: dt.date) -> DataFrame:
     """Mutual friends, as of ``day``, of every pair with an end whose friend list changed."""
-    arrived = utc_day(F.col("ingested_at"))
-    listed = log.where(F.col("friend_id").isNotNull() & (arrived <= F.lit(day)))
-    firsts = listed.groupBy("user_id", "friend_id").agg(F.min(arrived).alias("_first"))
+    listed = log.where(F.col("friend_id").isNotNull() & (F.col("ingested_at") < _midnight(day + dt.timedelta(days=1))))
+    firsts = listed.groupBy("user_id", "friend_id").agg(F.min("ingested_at").alias("_first"))
     edges = firsts.select("user_id", "friend_id")
-    changed = firsts.where(F.col("_first") == F.lit(day)).select("user_id").distinct()
+    changed = firsts.where(F.col("_first") >= _midnight(day)).select("user_id").distinct()
     pairs = linked_pairs(edges).select("user_a", "user_b")
     touched = pairs.join(changed.select(F.col("user_id").alias("user_a")), "user_a", "left_semi").unionByName(
         pairs.join(changed.select(F.col("user_id").alias("user_b")), "user_b", "left_semi")
@@ -134,9 +140,5 @@ def mutual_rows(log: DataFrame, day: dt.date) -> DataFrame:
 
 def incremental_mutual_friends(spark: SparkSession, log: DataFrame, table: str, parallelism: int = 8) -> DataFrame:
     """Apply every uncommitted arrival batch to the mutual-friends table at ``table``."""
-    dates = _apply(spark, log, table, mutual_rows, parallelism)
-    return mutual_friends_view(spark, table, dates)
-
-
-def mutual_friends_view(spark: SparkSession, table: str, dates: list[dt.date]) -> DataFrame:
-    return _latest(spark, table, dates, ["user_a", "user_b"], PAIR_ROWS)
+    batches = _apply(spark, log, table, mutual_rows, parallelism)
+    return _latest(spark, table, batches, ["user_a", "user_b"], PAIR_ROWS)

@@ -67,3 +67,14 @@ def test_batch_tables_resume_and_equal_one_shot(spark, scratch):
     pairs = os.path.join(scratch, "pairs")
     batches.incremental_mutual_friends(spark, early, pairs)
     assert _rows(batches.incremental_mutual_friends(spark, log, pairs)) == _rows(g.mutual_friends(g.edge_set(log)))
+
+
+def test_batch_tables_take_the_rest_of_a_day_later(spark, scratch):
+    morning = _log(spark, [(1, 2), (2, 1), (1, 3)], 1).unionByName(_log(spark, [(2, 3)], 2))
+    evening = morning.unionByName(_log(spark, [(5, 1), (1, 5), (5, 2)], 2)).unionByName(_log(spark, [(2, 4), (1, 4)], 1))
+    lists, pairs = os.path.join(scratch, "lists"), os.path.join(scratch, "pairs")
+    batches.upsert_friend_lists(spark, morning, lists)
+    batches.incremental_mutual_friends(spark, morning, pairs)
+    got = {r.user_id: r.friends for r in batches.upsert_friend_lists(spark, evening, lists).collect()}
+    assert got == {1: [2, 3, 4, 5], 2: [1, 3, 4], 5: [1, 2]}
+    assert _rows(batches.incremental_mutual_friends(spark, evening, pairs)) == _rows(g.mutual_friends(g.edge_set(evening)))
