@@ -29,15 +29,16 @@ ADJACENCY_SCHEMA = T.StructType(
 )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Read text files as ``src, line_no, line`` with 1-based line numbers per file.
 
     Lines are numbered within each input split in scan order, then shifted by the number of
     lines in the earlier splits of the same file.  Only the small per-split table (one row
     per split) is aggregated and windowed; the lines themselves are never shuffled for
-    numbering.  Blank lines count.
+    numbering.  Blank lines count.  A line ends at ``line_sep``; without one, at a line feed, a
+    carriage return or both.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep=line_sep).select(
         F.col("_metadata.file_path").alias("src"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
