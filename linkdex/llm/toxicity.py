@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linkdex.llm.words import Words, slices, split
 from linkdex.session import stored
 
-#: Labelled documents to learn from at most, picked by a hash of their id.
+#: Labelled texts to learn from at most, picked by a hash.
 TRAINING_DOCS = 20_000
 #: Words to learn from at most: toxic ones, and as many times more of others.
 TOXIC_WORDS, OTHER_RATIO = 500, 8
@@ -142,13 +142,14 @@ def _fit_scale(worst: np.ndarray, hits: np.ndarray, toxic: np.ndarray) -> np.nda
 
 
 def train(labelled: DataFrame) -> ToxicityModel | None:
-    """A model from ``doc_id, text, toxic``; None if no word tells toxic documents from others.
+    """A model from ``text, toxic``; None if no word tells toxic documents from others.
 
+    Copies of a text count once, as toxic if at least half of them are labelled so.
     Toxic words are those in many more toxic documents than in others, by share.  The first
     machine's worst mistakes on words of clean documents join the second one's training.
     """
-    own = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    docs = stored(own.orderBy(F.xxhash64("doc_id")).limit(TRAINING_DOCS), "labelled-documents")
+    own = labelled.where("toxic IN (0, 1)").groupBy("text").agg(F.expr("int(avg(toxic) >= 0.5)").alias("toxic"))
+    docs = stored(own.orderBy(F.xxhash64("text")).limit(TRAINING_DOCS), "labelled-documents")
     count = {r["toxic"]: r["count"] for r in docs.groupBy("toxic").count().collect()}
     n_toxic, n_clean = count.get(1, 0), count.get(0, 0)
     if not n_toxic or not n_clean:

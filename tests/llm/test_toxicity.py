@@ -32,3 +32,14 @@ def test_without_labels_nothing_is_toxic(spark, documents):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert without_toxic(docs, labels).count() == 2
     assert docs.select(held_out(docs.doc_id)).count() == 2
+
+
+def test_copies_of_a_text_count_once(spark, documents):
+    # Made-up texts: "blorgface" is the insult of this test.
+    ordinary = [a + b + c for a in ("ka", "mi", "so", "tu", "re", "va", "ni", "po", "du") for b in ("lan", "der", "mon", "tis", "ver", "gal", "pur", "sem") for c in ("a", "en", "o", "is", "um", "et", "ir", "os", "ak")]
+    clean = [" ".join(ordinary[i * 7 : i * 7 + 7]) for i in range(80)]
+    toxic = [f"{ordinary[i]} blorgface {ordinary[-i]}" for i in range(1, 21)]
+    rows = [(t, 0) for t in clean] + [(t, 1) for t in toxic] + [(" ".join(ordinary), 1)] * 50
+    model = train(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, toxic int"))
+    score = {r.doc_id: r.score for r in toxicity(documents(["you blorgface", *clean]), model).collect()}
+    assert [i for i in score if score[i] >= 0.7] == [0]
