@@ -4,8 +4,9 @@ A document's weighted set holds its runs of five words, each with weight 1 + ln(
 Every run sends arrivals at exponential intervals, faster for higher weights, to random places of
 the signature; the first arrival at a place stays.  No run sends more once its next arrival would
 come after every place is taken.  Two documents agree in a place with the probability Jaccard
-similarity of their weighted sets.  Documents that agree in all places of a band are compared
-word for word.
+similarity of their weighted sets.  A document that repeats runs has a second signature, in which
+all its runs weigh the same: there it agrees with others by the similarity of the plain sets, however
+often it repeats a passage.  Documents that agree in all places of a band are compared word for word.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from linkdex.session import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: At similarity 0.8 two documents share one of 20 bands of 6 places with probability 0.997.
+#: At similarity 0.8 of their plain sets two documents share one of 20 bands of 6 places with probability 0.997.
 BANDS = 20
 ROWS = 6
 
@@ -64,19 +65,28 @@ def shingles(texts: pa.Array) -> Iterator[np.ndarray]:
         yield windows[a : b - SHINGLE + 1] if b - a >= SHINGLE else runs(np.array([a]), np.array([b]))[: b - a]
 
 
+def bands(runs: np.ndarray) -> np.ndarray:
+    """The bands of a document with the given run hashes: by equal weights, and by how often it repeats each run."""
+    if not len(runs):
+        return np.zeros(1, np.uint64)
+    plain = np.unique(runs)
+    keys = []
+    for weighed in (plain, runs) if len(plain) < len(runs) else (plain,):
+        places = signature(weighed, BANDS * ROWS).reshape(BANDS, ROWS)
+        key = np.arange(1, BANDS + 1, dtype=np.uint64)
+        for k in range(ROWS):
+            key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + places[:, k])
+        keys.append(key)
+    return np.unique(np.concatenate(keys))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, at = utf8(batch.column("text"))
         digests = [hashlib.md5(b" ".join(data[a:b].tobytes().split())).digest() for a, b in zip(at[:-1], at[1:], strict=True)]
-        bands = np.zeros((len(batch), BANDS), np.uint64)
-        for i, runs in enumerate(shingles(batch.column("text"))):
-            if len(runs):
-                places = signature(runs, BANDS * ROWS).reshape(BANDS, ROWS)
-                key = np.arange(1, BANDS + 1, dtype=np.uint64)
-                for k in range(ROWS):
-                    key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + places[:, k])
-                bands[i] = key
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
+        found = [bands(runs) for runs in shingles(batch.column("text"))]
+        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(digests, pa.binary()), pa.array(np.diff(at)), lists], ["id", "digest", "bytes", "bands"])
 
 

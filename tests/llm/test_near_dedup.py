@@ -92,3 +92,11 @@ def test_sample_equals_brute_force(sample):
     expected = brute_force([(r.doc_id, r.text) for r in sample.collect()])
     assert result(sample) == expected
     assert sum(size > 1 for _, size, _ in expected.values()) > 50
+
+
+def test_copies_that_repeat_a_passage(documents):
+    rows = []
+    for i in range(8):
+        passage, rest = numbered(1000 * i, 1000 * i + 20), numbered(1000 * i + 100, 1000 * i + 176)
+        rows += [" ".join(passage * n + passage[:4] + rest) for n in (1, 1000)]
+    assert result(documents(rows)) == {i: (i - i % 2, 2, i % 2 == 0) for i in range(16)}
