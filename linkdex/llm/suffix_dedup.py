@@ -4,7 +4,9 @@ Only suffixes that start at content-selected positions are kept: of 19 neighbour
 grams the one with the lowest hash.  Equal passages choose equal positions, so every repeated
 passage of 50 words has such a suffix with at least 32 of its words ahead.  The suffixes whose
 first 32 words occur twice are sorted, and each is compared with its neighbours, to the right and
-then to the left, to find how far the match extends.
+then to the left, to find how far the match extends.  A suffix can also match one that is not its
+neighbour, if many share the words ahead but few those before.  So the runs of 50 words around each
+of these suffixes are counted too, which misses no repeated passage.
 """
 
 from __future__ import annotations
@@ -64,6 +66,26 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(ahead), pa.array((at - words.first[text]).astype(np.int32)), *sides], ["id", "ahead", "start", "after", "before"])
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of 50 words that chooses one of the given suffixes, with that suffix's position."""
+    for batch in slices(batches):
+        words = split(batch.column("text"))
+        lists = batch.column("starts")
+        text = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+        at = words.first[text] + lists.flatten().to_numpy()
+        given = np.zeros(len(words.codes), bool)
+        given[at[at < words.first[text + 1]]] = True
+        runs = RunHashes(words.codes)
+        chosen = lowest(runs.windows(GRAM), CHOICE)
+        start = np.flatnonzero(words.left[: len(chosen)] >= PASSAGE)
+        start = start[given[chosen[start]]]
+        text = words.text_of[start]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(text)), pa.array(runs(start, start + PASSAGE).view(np.int64)), *(pa.array((x - words.first[text]).astype(np.int32)) for x in (chosen[start], start))],
+            ["id", "run", "at", "start"],
+        )
+
+
 def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many words each row of ``a`` shares with that of ``b`` from the first on."""
     return np.cumprod((a == b) & (a > 0), axis=1).sum(axis=1)
@@ -101,11 +123,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     suffixes = own.mapInArrow(_suffixes, "id long, ahead long, start int")
     twice = stored(suffixes.groupBy("ahead").count().where("count > 1").select("ahead"), "repeated-starts")
     starts = suffixes.join(twice, "ahead", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    known = own.join(starts, "id").mapInArrow(_surroundings, "id long, ahead long, start int, after binary, before binary")
+    near = own.join(starts, "id")
+    known = near.mapInArrow(_surroundings, "id long, ahead long, start int, after binary, before binary")
     known = stored(known, "repeated-suffixes")
-    # All suffixes with the same first words go to one sorted partition, read as a stream.
-    order = known.repartition("ahead").sortWithinPartitions("ahead", "after", "before")
-    spans = order.mapInArrow(_neighbours, "id long, start int, n int").distinct()
+    # Suffixes with the same first words may go to several partitions; the runs find matches across these.
+    order = known.repartitionByRange("ahead", "after", "before", "id", "start").sortWithinPartitions("ahead", "after", "before")
+    spans = order.mapInArrow(_neighbours, "id long, start int, n int")
+    runs = stored(near.mapInArrow(_runs, "id long, run long, at int, start int"), "runs-of-words")
+    again = runs.join(runs.groupBy("run").count().where("count > 1").select("run"), "run", "left_semi")
+    # Runs that choose the same suffix overlap, so together they are one span.
+    spans = spans.union(again.groupBy("id", "at").agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + PASSAGE).alias("n")).select("id", "start", "n")).distinct()
     spans = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("spans"))
     merged = F.expr("""
         aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, s) ->

@@ -29,6 +29,13 @@ def test_sample_finds_all_long_passages(sample):
     got, rows = found(sample), [(r.doc_id, r.text) for r in sample.collect()]
     expected = {i: s for i, s in repeated(rows).items() if s}
     assert set(got) == set(expected)
-    missed = sum(len(s - got[i]) for i, s in expected.items())
-    assert missed <= 0.01 * sum(map(len, expected.values()))
-    assert not any(got[i] - s for i, s in expected.items())
+    assert got == expected
+
+
+def test_passages_around_a_common_phrase(documents):
+    rows = []
+    for i in range(300):
+        own = [f"d{i}w{j}" for j in range(30)]
+        before = [f"p{i // 2}w{j}" for j in range(10)]
+        rows.append(" ".join(own[:15] + before + [f"hot{j}" for j in range(40)] + own[15:]))
+    assert found(documents(rows)) == {i: set(range(15, 65)) for i in range(300)}
