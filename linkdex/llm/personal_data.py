@@ -2,8 +2,9 @@
 
 Addresses, card and phone numbers have forms that a pattern finds.  The same number is often
 written again in another way that no pattern accepts.  So the tokens with digits or an @ form a
-chain, with skip edges between those that hold the same letters and digits.  Loopy message passing
-over both kinds of edges gives tokens like a known one its label.  How each sort of token is
+chain, and those that hold the same letters and digits are joined to one shared node, which has the
+label of the known ones among them.  Loopy message passing over both kinds of edges gives tokens like
+a known one its label, at any distance and however many there are.  How each sort of token is
 labelled by itself, and how labels follow each other, is counted over the whole corpus.
 """
 
@@ -105,15 +106,18 @@ def field_weights(docs: DataFrame) -> dict[tuple[str, str], np.ndarray]:
 def consistent_labels(tokens, weights) -> np.ndarray:
     """The likeliest label of each token after loopy message passing; known labels are fixed."""
     flat = np.full(len(LABELS), -math.log(len(LABELS)))
-    node = np.array([np.where(np.arange(len(LABELS)) == t[4], 0.0, -50.0) if t[4] else np.maximum(weights.get(("sort", t[2]), flat), -3.0) for t in tokens])
+    only = lambda labels: np.where(np.isin(np.arange(len(LABELS)), list(labels)), 0.0, -1e9)
+    alike, known = Counter(t[3] for t in tokens), defaultdict(set)
+    for t in tokens:
+        if t[4]:
+            known[t[3]].add(t[4])
+    shared = {key: len(tokens) + i for i, key in enumerate(k for k, n in alike.items() if n > 1)}
+    node = [only([t[4]]) if t[4] else np.maximum(weights.get(("sort", t[2]), flat), -3.0) for t in tokens]
+    node = np.array(node + [only(known[key] or range(len(LABELS))) for key in shared])
     follow = np.maximum([weights.get(("next", str(i)), flat) for i in range(len(LABELS))], -3.0) / 4
     same = SKIP * np.eye(len(LABELS))
-    last: dict[str, int] = {}
     edges = [(i, i + 1, follow) for i in range(len(tokens) - 1)]
-    for i, t in enumerate(tokens):  # a token's nearest like it before; through these all like tokens are joined
-        if t[3] in last:
-            edges.append((last[t[3]], i, same))
-        last[t[3]] = i
+    edges += [(i, shared[t[3]], same) for i, t in enumerate(tokens) if t[3] in shared and not t[4]]
     a, b = (np.array([e[k] for e in edges], int) for k in (0, 1))
     pair = np.array([e[2] for e in edges]).reshape(-1, len(LABELS), len(LABELS))
     right = np.zeros((len(edges), len(LABELS)))
@@ -128,7 +132,7 @@ def consistent_labels(tokens, weights) -> np.ndarray:
     belief = node.copy()
     np.add.at(belief, b, right)
     np.add.at(belief, a, left)
-    return belief.argmax(axis=1)
+    return belief[: len(tokens)].argmax(axis=1)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
