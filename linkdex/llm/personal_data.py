@@ -145,7 +145,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     def find(text: str) -> tuple[list[Span], list[Span]]:
         base = known_forms(text)
-        tokens = _tokens(text, base) if base else []
+        tokens = _tokens(text, base)
         if len(tokens) == len(base):
             return base, []
         labels = consistent_labels(tokens, weights)
