@@ -26,17 +26,23 @@ FALSE_FINDS = 0.01
 #: capital before small letters starts a word and counts once.
 CHANGES = 0.15
 
-_ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_")
+#: Per cent of the letters of English, German, French and Spanish text, roughly.
+_LETTERS = dict(zip("etaniosrlduhcmpgbfwvkyzqjx", (14, 7, 8.5, 7.6, 7.2, 6, 7, 6.5, 4.5, 4.5, 4.3, 3.2, 3, 2.7, 2, 2, 1.5, 1.5, 1.3, 1.2, 1, 1, 0.6, 0.6, 0.4, 0.3), strict=True))
+_ENCODINGS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyz234567", "0123456789abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_")
 
 
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _encoding(token: str) -> str | None:
+    return next((e for e in _ENCODINGS if set(token) <= set(e)), None)
+
+
 def randomness(token: str) -> float:
     """The probability that a random string in the token's encoding looks no more random than it."""
     token = token.rstrip("=")
-    code = next((e for e in _ENCODINGS if set(token) <= set(e)), None)
+    code = _encoding(token)
     if code is None or len(token) < 16:
         return 0.0
     value = [min(code.index(c), 63) / min(len(code), 64) for c in token]
@@ -57,8 +63,23 @@ def randomness(token: str) -> float:
     return min(1.0, 3 * min(uniform, runs, serial))
 
 
+def _as_small_text(token: str) -> float:
+    """The same for a token without capitals, by its letters too: how much likelier it is as text than as a random string.
+
+    By Markov's inequality text has a ratio this low with at most that probability.
+    """
+    token = token.rstrip("=")
+    kind = ["a" if c.isalpha() else "0" if c.isdigit() else "-" for c in token]
+    changes = sum(a != b for a, b in zip(kind, kind[1:], strict=False))
+    ratio = changes * math.log(CHANGES) + (len(token) - 1 - changes) * math.log(1 - CHANGES)
+    ratio += sum(math.log(_LETTERS.get(c, 10 if c.isdigit() else 20) / 100) for c in token)
+    return math.exp(min(0.0, ratio + len(token) * math.log(len(_encoding(token) or token))))
+
+
 def as_text(token: str) -> float:
     """The probability that ordinary text of this length changes between kinds of characters as often."""
+    if token.islower():
+        return _as_small_text(token)
     kind = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in token]
     changes, n = sum(a != b and a + b != "Aa" for a, b in zip(kind, kind[1:], strict=False)), len(token) - 1
     if changes <= n * CHANGES:
@@ -75,7 +96,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         base += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     base += [("access", *m.span()) for m in ACCESS.finditer(text)]
     base += [("hex", *m.span()) for m in HEX.finditer(text)]
-    tested = sorted((as_text(m[0]), m.span()) for m in TOKEN.finditer(text) if not m[0].islower() and apart(("random", *m.span()), base))
+    tested = sorted((as_text(m[0]), m.span()) for m in TOKEN.finditer(text) if apart(("random", *m.span()), base))
     last = max((i for i, (p, _) in enumerate(tested, 1) if p <= FALSE_FINDS * i / len(tested)), default=0)
     return base, [("random", *span) for _, span in tested[:last] if randomness(text[slice(*span)]) >= 0.01]
 
