@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkdex.llm.words import ALPHANUMERIC, RunHashes, Words, lowest, slices, split
@@ -90,12 +90,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the document's words inside any occurrence of a window, ``item_ids`` lists as strings, in
     order, the items with such windows.  Words are letters and digits, A-Z as a-z.  Null texts
     have no words, and no item without words is ever found.  Rows that share a ``doc_id`` are
-    counted together, as if each held the hits of all.
+    counted together, as if each held the hits of all; rows without one only if their texts are equal.
 
     Documents are tested in one pass against a filter of the benchmark's fingerprints.  Its size
     is fixed; a benchmark that fills it up sends more rows to the join, with the same result.
     """
-    doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
+    return _hits(docs.select(_key(), "text"), benchmark).select("key.doc_id", "n_words", "n_hit", "n_items", "item_ids", "contaminated")
+
+
+def _key() -> Column:
+    """What tells documents apart: ``doc_id``, or a hash of the text for those without.  It is never null."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.coalesce(F.xxhash64("text"), F.lit(0))).alias("text_hash")).alias("key")
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The hits of each row of ``key, text``, under its ``key``."""
+    key_type, item_type = docs.schema["key"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     items = stored(benchmark.select("item_id", "text").mapInArrow(_scan(1), _FOUND.format(id=f"id {item_type}")), "benchmark-fingerprints")
     place = F.shiftrightunsigned("code", 40)
     parts = items.groupBy(F.expr(f"shiftrightunsigned(code, 40) div {_BITMAP}").alias("part")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bitmap"))
@@ -103,7 +113,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for row in parts.collect():
         bits[row["part"] * (_BITMAP // 8) :][: _BITMAP // 8] = np.frombuffer(row["bitmap"], np.uint8)
     short = sorted(r["length"] for r in items.select("length").where("length > 0").distinct().collect())
-    found = stored(docs.select("doc_id", "text").mapInArrow(_scan(0, short, bits), _FOUND.format(id=f"id {doc_type}")), "document-fingerprints")
+    found = stored(docs.select("key", "text").mapInArrow(_scan(0, short, bits), _FOUND.format(id=f"id {key_type}")), "document-fingerprints")
 
     same_left = F.expr(f"array_position(transform(sequence(1, {SIDE}), i -> d.around[{SIDE} - i] = b.around[{SIDE} - i]), false)")
     same_right = F.expr(f"array_position(transform(sequence(0, {SIDE - 1}), i -> d.around[{SIDE + GRAM} + i] = b.around[{SIDE + GRAM} + i]), false)")
@@ -112,28 +122,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found.alias("d")
         .join(items.alias("b"), F.expr("d.code = b.code AND d.length = b.length"))
         .select("d.id", "b.id", "d.at", "d.length", reach(same_left).alias("before"), reach(same_right).alias("after"))
-        .toDF("doc_id", "item_id", "at", "length", "before", "after")
+        .toDF("key", "item_id", "at", "length", "before", "after")
         .where(f"length > 0 OR before + after >= {WINDOW - GRAM}")
     )
     start, end = F.expr("if(length > 0, at, at - before)"), F.expr(f"if(length > 0, at + length, at + {GRAM} + after)")
-    spans = pairs.select("doc_id", start.alias("start"), end.alias("end")).distinct()
-    hit = spans.select("doc_id", F.explode(F.sequence("start", F.col("end") - 1)).alias("word")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    of = pairs.select("doc_id", F.col("item_id").cast("string").alias("item_id")).distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
-    hits = hit.join(of, "doc_id").withColumnRenamed("doc_id", "hit_id")
+    spans = pairs.select("key", start.alias("start"), end.alias("end")).distinct()
+    hit = spans.select("key", F.explode(F.sequence("start", F.col("end") - 1)).alias("word")).distinct().groupBy("key").agg(F.count("*").alias("n_hit"))
+    of = pairs.select("key", F.col("item_id").cast("string").alias("item_id")).distinct().groupBy("key").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+    hits = hit.join(of, "key")
     n_hit = F.coalesce("n_hit", F.lit(0))
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return (
         found.where("n_words IS NOT NULL")
-        .select(F.col("id").alias("doc_id"), "n_words")
-        .join(hits, F.expr("doc_id <=> hit_id"), "left")
-        .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(item_ids).cast("long").alias("n_items"), item_ids.alias("item_ids"), (n_hit > 0).alias("contaminated"))
+        .select(F.col("id").alias("key"), "n_words")
+        .join(hits, "key", "left")
+        .select("key", "n_words", n_hit.alias("n_hit"), F.size(item_ids).cast("long").alias("n_items"), item_ids.alias("item_ids"), (n_hit > 0).alias("contaminated"))
     )
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark."""
-    found = benchmark_hits(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_id"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left_anti")
+    found = _hits(docs.select(_key(), "text"), benchmark).where("contaminated").select(F.col("key").alias("_found"))
+    return docs.withColumn("_key", _key()).join(found, F.col("_key") == F.col("_found"), "left_anti").drop("_key")
 
 
 def benchmark_report(spark, data_dir: str) -> DataFrame:

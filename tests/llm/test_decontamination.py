@@ -55,3 +55,13 @@ def test_empty_tables(spark, documents):
 def test_sample_equals_brute_force(spark, sample, data_root):
     found = check(sample, spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet"))
     assert sum(r[-1] for r in found) > 10
+
+
+def test_documents_without_id(spark, documents):
+    text = "one two three four five six seven eight nine ten"
+    docs = documents([(None, f"x {text}", "src0"), (None, "a clean text", "src0"), (None, None, "src0"), (3, text, "src0")])
+    rows = benchmark_hits(docs, items(spark, [text])).collect()
+    assert sorted((r.n_words, r.n_hit, r.contaminated) for r in rows) == [(0, 0, False), (3, 0, False), (10, 10, True), (11, 10, True)]
+    kept = decontaminated(docs, items(spark, [text]))
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {"a clean text", None}
