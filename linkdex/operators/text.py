@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkdex.functions.text import split_keep_inner
+from linkdex.session import stored
 
 
 def tokenize_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -134,3 +135,63 @@ def token_variant_groups(tokens: DataFrame) -> DataFrame:
         .where(F.col("_k") >= 2)
         .select("token", "folded", F.col("n_occurrences").cast("bigint").alias("n_occurrences"))
     )
+
+
+#: Lines with more frequent tokens than this are dealt out again before their pairs are formed.
+LONG_LINE = 100
+
+
+def frequent_token_pairs(lines: DataFrame, per_thousand: float = 1.0) -> DataFrame:
+    """``token_a, token_b, n_lines, lift`` for token pairs on at least that many in 1,000 lines.
+
+    A pair is only as frequent as its rarer token, so rare tokens go first, before any pair is
+    formed.  Pairs are counted with map-side partial sums.  ``lift`` compares ``n_lines`` with what
+    chance would give.  A token repeated within a line counts once.
+
+    A long line may hold thousands of frequent tokens, hence millions of pairs.  Each of its tokens
+    forms its pairs with later ones as a row of its own, and these rows are spread over all tasks.
+    """
+    least = lines.agg(F.count("*").alias("n_all")).select("n_all", (F.col("n_all") * per_thousand / 1000).alias("least"))
+    on_line = tokenize_lines(lines).select("src", "line_no", "token").distinct()
+    frequent = on_line.groupBy("token").agg(F.count("*").alias("n")).join(F.broadcast(least), F.col("n") >= F.col("least"))
+    kept = on_line.join(frequent.select("token"), "token").groupBy("src", "line_no").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    later = lambda some: some.select(F.posexplode("tokens").alias("at", "token_a"), "tokens").selectExpr("token_a", "slice(tokens, at + 2, size(tokens)) AS later")
+    short, long = later(kept.where(F.size("tokens") <= LONG_LINE)), later(kept.where(F.size("tokens") > LONG_LINE))
+    pairs = short.unionByName(long.repartition("token_a", F.size("later"))).select("token_a", F.explode("later").alias("token_b"))
+    counted = pairs.groupBy("token_a", "token_b").agg(F.count("*").alias("n_lines"))
+    a, b = frequent.select(F.col("token").alias("token_a"), F.col("n").alias("n_a"), "least", "n_all"), frequent.select(F.col("token").alias("token_b"), F.col("n").alias("n_b"))
+    lift = F.col("n_lines") * F.col("n_all").cast("double") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counted.join(a, "token_a").where(F.col("n_lines") >= F.col("least")).join(b, "token_b").select("token_a", "token_b", "n_lines", lift.alias("lift"))
+
+
+def search_lines(lines: DataFrame, searches: DataFrame) -> DataFrame:
+    """``search_id, src, line_no, n_hits``: the lines that hold every token of each search.
+
+    ``searches`` has a row for each ``search_id`` and ``token``, in any order; repeats don't matter.
+    ``n_hits`` counts the occurrences of all its tokens on the line.
+
+    All searches share one pass over the lines, which keeps only searched tokens.  Each search
+    starts from the lines of its rarest token, so a token on most lines costs no more than that.
+    """
+    wanted = searches.select("search_id", "token").distinct()
+    found = tokenize_lines(lines).join(wanted.select("token").distinct(), "token", "left_semi")
+    found = stored(found.groupBy("token", "src", "line_no").agg(F.count("*").alias("n")), "searched-tokens")
+    sizes = found.groupBy("token").agg(F.count("*").alias("n_lines"))
+    ranked = wanted.join(sizes, "token", "left").withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
+    rarest = ranked.groupBy("search_id").agg(F.min(F.struct("n_lines", "token"))["token"].alias("token"), F.count("*").alias("n_tokens"))
+    start = rarest.join(found, "token").select("search_id", "n_tokens", "src", "line_no", "token", "n")
+    rest = wanted.join(rarest.select("search_id", "token"), ["search_id", "token"], "left_anti")
+    more = start.drop("token", "n").join(rest, "search_id").join(found, ["token", "src", "line_no"]).select(*start.columns)
+    whole = start.unionByName(more).groupBy("search_id", "src", "line_no", "n_tokens").agg(F.count("*").alias("n_held"), F.sum("n").alias("n_hits"))
+    return whole.where("n_held = n_tokens").select("search_id", "src", "line_no", "n_hits")
+
+
+def merge_index(saved: DataFrame, added: DataFrame) -> DataFrame:
+    """``token, postings`` of two indexes together, each list sorted by decimal text, repeats kept.
+
+    ``saved`` may have several rows for a token.  Lists are joined as they are, so text that was
+    indexed before isn't read again.
+    """
+    lists = saved.select("token", "postings").unionByName(added.select("token", "postings"))
+    numbers = F.transform(F.flatten(F.collect_list("postings")), lambda n: F.struct(n.cast("string").alias("text"), n.alias("number")))
+    return lists.groupBy("token").agg(F.transform(F.sort_array(numbers), lambda n: n["number"]).alias("postings"))

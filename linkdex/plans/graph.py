@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkdex.operators import graph as g
+from linkdex.operators.communities import friend_communities as _communities
 from linkdex.operators.components import connected_components as _components
+from linkdex.operators.influence import user_influence as _influence
 from linkdex.sources.tables import read_edge_log
 
 HUB_ACCOUNT = 5000000007
@@ -72,6 +74,16 @@ def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.friend_recommendations(_edges(spark, data_dir), max_connector=1000, k=10)
 
 
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user is listed by users who are themselves much listed."""
+    return _influence(read_edge_log(spark, data_dir))
+
+
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in groups with many friendships inside and few between them."""
+    return _communities(read_edge_log(spark, data_dir))
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friendship circles: the smallest id of each id's connected component."""
     return _components(read_edge_log(spark, data_dir))

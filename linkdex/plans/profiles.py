@@ -77,6 +77,16 @@ def impute_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.impute_birth_year(_edges(spark, data_dir), _profiles(spark, data_dir))
 
 
+#: The first day that reminders are for, and the number of days.
+REMINDERS_FROM, REMINDER_DAYS = dt.date(2027, 2, 26), 7
+
+
+def birthday_reminders(spark: SparkSession, data_dir: str, start: dt.date = REMINDERS_FROM, days: int = REMINDER_DAYS) -> DataFrame:
+    """Each user's friends who have a birthday in the coming days, and the age they reach."""
+    edges = read_edge_log(spark, data_dir).select("user_id", "friend_id")
+    return p.birthday_reminders(edges, _profiles(spark, data_dir), start, days)
+
+
 # Plain-SQL statements over the raw ``friend_edges`` and ``profile_lines`` tables.
 
 PROFILES_SQL = """
@@ -140,3 +150,11 @@ SELECT p.user_a, p.user_b, coalesce(g.dobs, []::DATE[]) AS dobs,
        CAST(coalesce(len(list_filter(g.dobs, lambda x: x IS NOT NULL AND year(x) > 1995)), 0) AS BIGINT) AS n_born_after
 FROM p LEFT JOIN g ON p.user_a = g.user_a AND p.user_b = g.user_b
 """
+
+BIRTHDAY_REMINDERS_SQL = f"""
+WITH days AS (SELECT CAST(unnest(range(DATE '2027-02-26', DATE '2027-03-05', INTERVAL 1 DAY)) AS DATE) AS birthday),
+due AS (SELECT user_id, birthday, CAST(year(birthday) - year(dob) AS BIGINT) AS turns FROM ({PROFILES_SQL}) JOIN days
+        ON dob < DATE '2027-02-26' AND (strftime(birthday, '%m%d') = strftime(dob, '%m%d')
+           OR strftime(dob, '%m%d') = '0229' AND strftime(birthday, '%m%d') = '0301'))
+SELECT e.user_id, e.friend_id, birthday, turns FROM {_EDGES} e JOIN due ON due.user_id = e.friend_id WHERE e.user_id <> e.friend_id
+"""

@@ -53,6 +53,21 @@ def profile_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.top_tokens(read_line_table(spark, data_dir, "profile_lines"))
 
 
+#: A batch of searches: each finds the lines that hold all of its tokens.
+SEARCHES = {1: ["US", "FURNITURE"], 2: ["US", "caf\u00e9"], 3: ["US", ""], 4: ["MACHINERY"]}
+
+
+def corpus_search(spark: SparkSession, data_dir: str, searches: dict[int, list[str]] = SEARCHES) -> DataFrame:
+    """The corpus lines that answer each search, with the occurrences of its tokens."""
+    rows = [(i, token) for i, tokens in searches.items() for token in tokens]
+    return t.search_lines(_corpus(spark, data_dir), spark.createDataFrame(rows, "search_id int, token string"))
+
+
+def frequent_token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token pairs on at least one in 1,000 corpus lines, and how much that exceeds chance."""
+    return t.frequent_token_pairs(_corpus(spark, data_dir))
+
+
 # Plain-SQL statements over the raw line tables.  ``_TOKENS`` applies the line-split rule.
 
 _TOKEN_LISTS = """
@@ -127,3 +142,32 @@ STREAM_INVERTED_INDEX_SQL = f"""
 SELECT token, list_transform(list_sort(list(CAST(line_no AS VARCHAR))), lambda x: CAST(x AS BIGINT)) AS postings
 FROM ({TOKENIZE_LINES_SQL}) GROUP BY token
 """
+
+FREQUENT_TOKEN_PAIRS_SQL = f"""
+WITH d AS (SELECT DISTINCT src, line_no, token FROM ({TOKENIZE_LINES_SQL})),
+c AS (SELECT token, count(*) AS n FROM d GROUP BY token),
+n AS (SELECT count(*) AS n_all FROM corpus_lines),
+p AS (SELECT a.token AS token_a, b.token AS token_b, count(*)::BIGINT AS n_lines
+      FROM (d JOIN c USING (token) JOIN n ON n >= n_all / 1000) a
+      JOIN (d JOIN c USING (token) JOIN n ON n >= n_all / 1000) b ON a.src = b.src AND a.line_no = b.line_no AND a.token < b.token
+      GROUP BY 1, 2)
+SELECT token_a, token_b, n_lines, n_lines * n_all::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM p JOIN n ON n_lines >= n_all / 1000 JOIN c a ON a.token = token_a JOIN c b ON b.token = token_b
+"""
+
+_SEARCHES = ", ".join(f"({i}, '{token}')" for i, tokens in SEARCHES.items() for token in tokens)
+
+CORPUS_SEARCH_SQL = f"""
+WITH s(search_id, token) AS (VALUES {_SEARCHES})
+SELECT search_id, src, line_no, count(*)::BIGINT AS n_hits FROM s JOIN ({TOKENIZE_LINES_SQL}) t USING (token)
+GROUP BY search_id, src, line_no
+HAVING count(DISTINCT token) = (SELECT count(*) FROM s other WHERE other.search_id = s.search_id)
+"""
+
+INDEX_MERGE_SQL = f"""
+WITH e AS (SELECT token, unnest(postings) AS n FROM ({READ_INDEX_SQL}) UNION ALL SELECT token, line_no FROM ({TOKENIZE_LINES_SQL})),
+t AS (SELECT token FROM ({READ_INDEX_SQL}) UNION SELECT token FROM e),
+p AS (SELECT t.token, coalesce(list_transform(list_sort(list(CAST(n AS VARCHAR)) FILTER (WHERE n IS NOT NULL)), lambda x: CAST(x AS BIGINT)), []::BIGINT[]) AS postings
+      FROM t LEFT JOIN e USING (token) GROUP BY t.token)
+SELECT token, postings, token || chr(9) || '[' || coalesce(array_to_string(postings, ', '), '') || ']' AS line FROM p
+"""

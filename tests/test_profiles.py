@@ -73,3 +73,15 @@ def test_youngest_friends_keep_ties(spark):
     missing = {r.friend_id: (r.has_profile, r.n_listers) for r in p.missing_profiles(
         _edges(spark), _profiles(spark, {0: BIRTHS[0], 1: None})).collect()}
     assert missing == {1: (True, 3), 2: (False, 3), 3: (False, 1), 10: (False, 1), 4: (False, 1)}
+
+
+def test_birthday_reminders_around_the_end_of_february_and_of_the_year(spark):
+    day = dt.date
+    births = {1: day(2000, 2, 29), 2: day(1999, 3, 1), 3: day(1990, 3, 5), 4: None, 5: day(2027, 2, 26), 6: day(1980, 1, 2), 7: day(2026, 12, 30)}
+    known = spark.createDataFrame(list(births.items()), "user_id bigint, dob date")
+    edges = spark.createDataFrame([(9, i) for i in births] + [(9, 1), (1, 1), (9, None), (8, 99)], "user_id bigint, friend_id bigint")
+    due = lambda start: {tuple(r)[1:] for r in p.birthday_reminders(edges, known, start).collect()}
+    assert due(day(2027, 2, 26)) == {(1, day(2027, 3, 1), 27), (2, day(2027, 3, 1), 28)}
+    assert due(day(2028, 2, 23)) == {(1, day(2028, 2, 29), 28), (5, day(2028, 2, 26), 1)}
+    assert due(day(2026, 12, 29)) == {(6, day(2027, 1, 2), 47)}
+    assert p.birthday_reminders(edges, known, day(2027, 2, 26)).count() == 2

@@ -55,3 +55,24 @@ def test_frequency_repeats_and_variants(spark):
     assert [(r.line, r.n_copies, r.first_line_no) for r in rep] == [("a", 2, 2)]
     groups = {r.token: r.folded for r in t.token_variant_groups(t.tokenize_lines(lines)).collect()}
     assert groups == {cafe_one: cafe_one, cafe_two: cafe_one, "a": "a", " A": "a"}
+
+
+def test_pairs_of_a_very_long_line(spark):
+    many = [f"t{i:04d}" for i in range(400)]
+    lines = line_table(spark, [",".join(many), ",".join(many + ["rare"]), "a,b,a", "b,a", ""])
+    got = {(r.token_a, r.token_b): (r.n_lines, r.lift) for r in t.frequent_token_pairs(lines, per_thousand=400).collect()}
+    assert len(got) == 400 * 399 // 2 + 1
+    assert got["a", "b"] == got["t0000", "t0399"] == (2, 2.5)
+
+
+def test_search_with_repeats_and_without_result(spark):
+    lines = line_table(spark, ["a,b,a", "a", "b,,c", "A,b", ",,"])
+    searches = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (2, "nowhere"), (2, "a"), (3, "")], "search_id int, token string")
+    assert {tuple(r) for r in t.search_lines(lines, searches).collect()} == {(1, "f.txt", 1, 3), (3, "f.txt", 3, 1)}
+
+
+def test_merged_index_keeps_repeats_and_empty_lists(spark):
+    schema = "token string, postings array<bigint>"
+    saved = spark.createDataFrame([("a", [2, 10]), ("a", [10]), ("none", []), ("b", [])], schema)
+    added = spark.createDataFrame([("a", [1, 2]), ("b", [7])], schema)
+    assert {r.token: r.postings for r in t.merge_index(saved, added).collect()} == {"a": [1, 10, 10, 2, 2], "b": [7], "none": []}
