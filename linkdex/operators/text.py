@@ -38,7 +38,11 @@ def collect_postings(tokens: DataFrame, order: str = "text") -> DataFrame:
     """
     if order not in ("text", "numeric"):
         raise ValueError("order must be 'text' or 'numeric'")
-    per_line = tokens.groupBy("token", "line_no").agg(F.count(F.lit(1)).alias("_n"))
+    return gather_postings(tokens.groupBy("token", "line_no").agg(F.count(F.lit(1)).alias("_n")), order)
+
+
+def gather_postings(per_line: DataFrame, order: str = "text") -> DataFrame:
+    """``token, postings`` from the occurrences ``_n`` of each ``token`` and ``line_no``."""
     key = F.col("line_no").cast("string") if order == "text" else F.col("line_no")
     entries = per_line.groupBy("token").agg(
         F.sort_array(F.collect_list(F.struct(key.alias("k"), F.col("line_no").alias("v"), F.col("_n").alias("n")))).alias(

@@ -1,11 +1,8 @@
-"""Streaming friend counts and first-listing days over the friendship log.
+"""Streaming friend counts, first-listing days and hourly counts over the friendship log.
 
-Friend counts are maintained as additive deltas.  The stream drops repeated
-``(user, friend)`` rows with checkpointed state, so each micro-batch holds only edges never
-seen before.  For those edges the batch adds one listed friend to the user, one lister to the
-friend, and -- for each pair that just became reciprocal (its reverse is already stored or
-arrives in the same batch) -- one reciprocal friend to both ends.  The counts are the sums
-of the stored deltas, so late rows and repeats are never counted twice.
+Friend counts rest on one state row per linked pair, with a flag for each direction of listing.  A
+micro-batch updates the flags of the pairs it mentions and stores only those, so it never reads
+edges of earlier batches.  Repeats and late rows set flags that are set already.
 
 First listings are kept per edge as the minimum ``listed_at`` seen so far (streaming
 aggregation state); a late row with an earlier time moves its edge to the earlier day.
@@ -21,13 +18,12 @@ from linkdex.operators.quality import utc_day
 from linkdex.sources.tables import EDGE_LOG_SCHEMA
 from linkdex.streaming.state import read_batches, run_available, stream_source, write_batch
 
-EDGE = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("friend_id", T.LongType())])
-DELTA = T.StructType(
+PAIR = T.StructType(
     [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("d_friends", T.LongType()),
-        T.StructField("d_listed_by", T.LongType()),
-        T.StructField("d_reciprocal", T.LongType()),
+        T.StructField("user_a", T.LongType()),
+        T.StructField("user_b", T.LongType()),
+        T.StructField("a_lists_b", T.BooleanType()),
+        T.StructField("b_lists_a", T.BooleanType()),
     ]
 )
 FIRST = T.StructType(
@@ -35,55 +31,33 @@ FIRST = T.StructType(
 )
 
 
-def _count_deltas(spark: SparkSession, state: str, new: DataFrame, batch_id: int) -> DataFrame:
-    links = new.where(F.col("friend_id").isNotNull() & (F.col("user_id") != F.col("friend_id")))
-    stored = read_batches(spark, f"{state}/edges", EDGE, before=batch_id).select("user_id", "friend_id")
-    known = stored.unionByName(links.select("user_id", "friend_id"))
-    reverse = known.select(F.col("friend_id").alias("_u"), F.col("user_id").alias("_f"))
-    closing = links.join(
-        reverse, (F.col("user_id") == F.col("_u")) & (F.col("friend_id") == F.col("_f")), "left_semi"
-    ).select(F.least("user_id", "friend_id").alias("_a"), F.greatest("user_id", "friend_id").alias("_b")).distinct()
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    parts = [
-        links.select("user_id", one.alias("d_friends"), zero.alias("d_listed_by"), zero.alias("d_reciprocal")),
-        links.select(F.col("friend_id").alias("user_id"), zero.alias("d_friends"), one.alias("d_listed_by"), zero.alias("d_reciprocal")),
-        closing.select(F.col("_a").alias("user_id"), zero.alias("d_friends"), zero.alias("d_listed_by"), one.alias("d_reciprocal")),
-        closing.select(F.col("_b").alias("user_id"), zero.alias("d_friends"), zero.alias("d_listed_by"), one.alias("d_reciprocal")),
-        new.select(F.explode(F.array("user_id", "friend_id")).alias("user_id"))
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", zero.alias("d_friends"), zero.alias("d_listed_by"), zero.alias("d_reciprocal")),
-    ]
-    delta = parts[0]
-    for part in parts[1:]:
-        delta = delta.unionByName(part)
-    return delta.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("d_friends", "d_listed_by", "d_reciprocal")])
-
-
 def maintain_friend_counts(spark: SparkSession, source: str, state: str) -> DataFrame:
     """Process the log files available at ``source``; return the current friend counts.
 
-    ``state`` holds the checkpoint and the stored deltas; calling again with the same
-    ``state`` resumes after the last committed micro-batch.
+    ``state`` holds the checkpoint and the updated pairs; calling again with the same ``state``
+    resumes after the last committed micro-batch.
     """
-    new_edges = stream_source(spark, source, EDGE_LOG_SCHEMA).select("user_id", "friend_id").dropDuplicates()
+    friend = F.coalesce("friend_id", "user_id")  # a user who lists nobody is a pair without listings
+    pairs = (
+        stream_source(spark, source, EDGE_LOG_SCHEMA)
+        .select(F.least("user_id", friend).alias("user_a"), F.greatest("user_id", friend).alias("user_b"), (F.col("user_id") < friend).alias("up"), (F.col("user_id") > friend).alias("down"))
+        .groupBy("user_a", "user_b")
+        .agg(F.bool_or("up").alias("a_lists_b"), F.bool_or("down").alias("b_lists_a"))
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(_count_deltas(spark, state, batch, batch_id), f"{state}/deltas", batch_id)
-            write_batch(batch, f"{state}/edges", batch_id)
-        finally:
-            batch.unpersist()
-
-    run_available(new_edges, on_batch, f"{state}/checkpoint")
+        write_batch(batch, f"{state}/pairs", batch_id)
+
+    run_available(pairs, on_batch, f"{state}/checkpoint", mode="update")
     return friend_counts_view(spark, state)
 
 
 def friend_counts_view(spark: SparkSession, state: str) -> DataFrame:
-    """Current counts: the sum of all stored deltas per id."""
-    deltas = read_batches(spark, f"{state}/deltas", DELTA)
-    return deltas.groupBy("user_id").agg(
-        F.sum("d_friends").alias("n_friends"), F.sum("d_listed_by").alias("n_listed_by"), F.sum("d_reciprocal").alias("n_reciprocal")
+    """Current counts per id, from the flags of its pairs."""
+    pairs = read_batches(spark, f"{state}/pairs", PAIR).groupBy("user_a", "user_b").agg(F.bool_or("a_lists_b").alias("up"), F.bool_or("b_lists_a").alias("down"))
+    ends = pairs.select(F.expr("inline(array(struct(user_a AS user_id, up AS lists, down AS listed), struct(user_b AS user_id, down AS lists, up AS listed)))"))
+    return ends.groupBy("user_id").agg(
+        F.count_if("lists").alias("n_friends"), F.count_if("listed").alias("n_listed_by"), F.count_if(F.col("lists") & F.col("listed")).alias("n_reciprocal")
     )
 
 
@@ -114,35 +88,28 @@ def daily_new_view(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
+HOURS = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("hour_end", T.TimestampType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("n_listings", T.LongType()),
+    ]
+)
+
+
 def maintain_hourly_listings(spark: SparkSession, source: str, state: str, watermark: str = "2 days") -> DataFrame:
     """Hourly listing counts per channel; rows that arrived later than ``watermark`` are dropped.
 
-    A row's own delay decides, so the result does not depend on how rows are spread over files.
-    The stream's watermark only bounds the state: it trails the latest ``listed_at`` by as much,
-    and closes no hour that a row in time still belongs to.  Counts are emitted in update mode and
-    the latest emitted value of each window is the result.
+    A row's own delay decides.  So neither the order of the files nor a row with a time in the future
+    changes any other count, and no hour ever closes for a row that came in time.  Each micro-batch
+    stores its own counts, which are summed when read.
     """
-    counts = (
-        stream_source(spark, source, EDGE_LOG_SCHEMA)
-        .where(F.expr(f"ingested_at <= listed_at + INTERVAL {watermark}"))
-        .withWatermark("listed_at", watermark)
-        .groupBy(F.window("listed_at", "1 hour"), "channel")
-        .agg(F.count(F.lit(1)).alias("n_listings"))
-        .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "channel", "n_listings")
-    )
+    in_time = stream_source(spark, source, EDGE_LOG_SCHEMA).where(F.expr(f"ingested_at <= listed_at + INTERVAL {watermark}"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{state}/hours", batch_id)
-
-    run_available(counts, on_batch, f"{state}/checkpoint", mode="update")
-    schema = T.StructType(
-        [
-            T.StructField("hour_start", T.TimestampType()),
-            T.StructField("hour_end", T.TimestampType()),
-            T.StructField("channel", T.StringType()),
-            T.StructField("n_listings", T.LongType()),
-        ]
-    )
-    stored = read_batches(spark, f"{state}/hours", schema)
-    latest = stored.groupBy("hour_start", "hour_end", "channel").agg(F.max(F.struct("batch", "n_listings")).alias("_l"))
-    return latest.select("hour_start", "hour_end", "channel", F.col("_l.n_listings").alias("n_listings"))
+        counts = batch.groupBy(F.window("listed_at", "1 hour").alias("hour"), "channel").agg(F.count("*").alias("n_listings"))
+        write_batch(counts.select("hour.start", "hour.end", "channel", "n_listings").toDF(*HOURS.names), f"{state}/hours", batch_id)
+
+    run_available(in_time, on_batch, f"{state}/checkpoint")
+    return read_batches(spark, f"{state}/hours", HOURS).groupBy("hour_start", "hour_end", "channel").agg(F.sum("n_listings").alias("n_listings"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkdex.operators.text import argmax_with_ties, tokenize_lines
+from linkdex.operators.text import argmax_with_ties, gather_postings, tokenize_lines
 from linkdex.sources.tables import LINES_SCHEMA
 from linkdex.streaming.state import read_batches, run_available, stream_source, write_batch
 
@@ -38,11 +38,7 @@ def inverted_index_view(spark: SparkSession, state: str) -> DataFrame:
     """Posting lists from the stored occurrence counts, sorted by decimal text."""
     stored = read_batches(spark, f"{state}/occurrences", PER_LINE)
     per_line = stored.groupBy("token", "line_no").agg(F.sum("n").alias("_n"))
-    entries = per_line.groupBy("token").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("line_no").cast("string").alias("k"), F.col("line_no").alias("v"), F.col("_n").alias("n")))).alias("_e")
-    )
-    postings = F.flatten(F.transform("_e", lambda e: F.array_repeat(e["v"], e["n"].cast("int"))))
-    return entries.select("token", postings.alias("postings"))
+    return gather_postings(per_line)
 
 
 def maintain_top_tokens(spark: SparkSession, source: str, state: str) -> DataFrame:

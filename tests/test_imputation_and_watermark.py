@@ -54,3 +54,12 @@ def test_hourly_counts_do_not_depend_on_the_number_of_files(spark, scratch):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, "log", "all"))
     counts = friends.maintain_hourly_listings(spark, os.path.join(scratch, "log", "*"), os.path.join(scratch, "one"))
     assert sorted(r.hour_start.day for r in counts.collect()) == [9, 10]
+
+
+def test_hourly_counts_keep_rows_in_time_whatever_came_before(spark, scratch):
+    landing, state = os.path.join(scratch, "log"), os.path.join(scratch, "state")
+    t, hour = dt.datetime(2026, 3, 10, 12, 30), dt.timedelta(hours=1)
+    for name, listed, arrived in [("future", dt.datetime(2030, 1, 1), t), ("newer", t, t + hour), ("older", t - dt.timedelta(days=30), t - dt.timedelta(days=29))]:
+        spark.createDataFrame([(1, 2, listed, arrived, "app")], SCHEMA).write.parquet(os.path.join(landing, name))
+        counts = friends.maintain_hourly_listings(spark, landing + "/*", state)
+    assert sorted((r.hour_start, r.n_listings) for r in counts.collect()) == [(dt.datetime(2026, 2, 8, 12), 1), (dt.datetime(2026, 3, 10, 12), 1), (dt.datetime(2030, 1, 1), 1)]
