@@ -1,5 +1,6 @@
 from collections import Counter
 
+from linkdex.llm import suffix_dedup
 from linkdex.llm.suffix_dedup import repeated_passages
 
 
@@ -39,3 +40,11 @@ def test_passages_around_a_common_phrase(documents):
         before = [f"p{i // 2}w{j}" for j in range(10)]
         rows.append(" ".join(own[:15] + before + [f"hot{j}" for j in range(40)] + own[15:]))
     assert found(documents(rows)) == {i: set(range(15, 65)) for i in range(300)}
+
+
+def test_two_different_places_are_settled_by_comparing_neighbours(documents, monkeypatch):
+    rows = [numbered(0, 400), "x " + numbered(100, 170) + " y", "z " + numbered(300, 349) + " z"]
+    docs = documents(rows)
+    assert found(docs) == {0: set(range(100, 170)), 1: set(range(1, 71))}
+    monkeypatch.setattr(suffix_dedup, "_compared", lambda batches: iter(()))
+    assert found(docs) != {0: set(range(100, 170)), 1: set(range(1, 71))}
