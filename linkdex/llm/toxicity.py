@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linkdex.llm.words import Words, slices, split
 from linkdex.session import stored
 
-#: Labelled texts to learn from at most, picked by a hash.
+#: Labelled texts to learn from, about; they are picked by a hash of the text.
 TRAINING_DOCS = 20_000
 #: Words to learn from at most: toxic ones, and as many times more of others.
 TOXIC_WORDS, OTHER_RATIO = 500, 8
@@ -149,7 +149,7 @@ def train(labelled: DataFrame) -> ToxicityModel | None:
     machine's worst mistakes on words of clean documents join the second one's training.
     """
     own = labelled.where("toxic IN (0, 1)").groupBy("text").agg(F.expr("int(avg(toxic) >= 0.5)").alias("toxic"))
-    docs = stored(own.orderBy(F.xxhash64("text")).limit(TRAINING_DOCS), "labelled-documents")
+    docs = stored(own, "labelled-documents")
     count = {r["toxic"]: r["count"] for r in docs.groupBy("toxic").count().collect()}
     n_toxic, n_clean = count.get(1, 0), count.get(0, 0)
     if not n_toxic or not n_clean:
@@ -203,15 +203,30 @@ def held_out(doc_id: Column) -> Column:
 
 
 def trained_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """The model learnt from the labelled documents that are not held out."""
-    labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """The model learnt from labelled documents that are not held out.
+
+    Of their different texts, ``TRAINING_DOCS`` or so are picked by hash.  Only hashes and ids move
+    for that; then the scan fetches the picked texts alone.
+    """
+    labels = labels.where(~held_out(F.col("doc_id"))).where("toxic IN (0, 1)").select("doc_id", "toxic")
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(labels, "doc_id")
+    texts = stored(hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "labelled-texts")
+    share = TRAINING_DOCS / max(1, texts.count())
+    picked = texts.where(F.pmod(F.xxhash64("hash"), F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", F.expr("int(toxic >= 0.5)").alias("toxic"))
+    return train(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below the threshold."""
-    bad = toxicity(docs, trained_on(docs, labels)).where(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias("_id"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")
+    model = trained_on(docs, labels)
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.score(batch.column("text")) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_report(spark, data_dir: str) -> DataFrame:
