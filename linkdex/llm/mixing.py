@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkdex.llm.tables import text_id
 from linkdex.session import stored
 
 #: Weights of the sources in code-point order, repeated from the start when they run out.
@@ -21,6 +22,11 @@ BUDGET = 1.5
 MOST_REPEATS = 2
 #: A queue is summed in pieces of about this many documents, so that no task gets a whole source.
 PIECE_ROWS = 20_000
+_PIECE_BITS = 10
+#: Pieces of a queue by whose sizes whole documents are put in order.
+QUEUE_PIECES = 1 << _PIECE_BITS
+#: Pieces of all queues that are broadcast at most, about 50 MB; beyond, documents are joined with them by a shuffle.
+BROADCAST_PIECES = 1 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -79,18 +85,30 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, most_repe
     )
 
 
-def mix_documents(docs: DataFrame, **settings) -> DataFrame:
+def mix_documents(docs: DataFrame, weights=WEIGHTS, budget: float = BUDGET, most_repeats: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
     """``docs`` in the order of the mix, each row as often as the mix takes it.
 
-    Documents stay whole: one that the mix takes in part is in if that is half of it or more.
-    A document without words is in no mix.
-    Rows that share a ``doc_id`` are taken as one document.
+    The queues are those of ``mix_plan``, but a document's place is known only to within one of the
+    ``QUEUE_PIECES`` of its queue: it comes from the piece's words and the document's own hash.  So
+    a small table of pieces is all that the documents are joined with, and texts move once, into the
+    order of the mix.  The k-th copy of a document finishes as much later as its source needs for a
+    whole round.  Documents stay whole; those that finish by time 1 are in, so a source may miss its
+    target by about a piece, or by a document.
+
+    A document without words is in no mix.  Rows that share a ``doc_id`` and text go together.
     """
-    plan = mix_plan(docs, **settings).where("taken > 0")
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    plan = plan.select(F.col("doc_id").alias("_id"), copies.alias("_copies"), F.col("finish").alias("_finish")).where("_copies > 0").dropDuplicates(["_id"])
-    taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).orderBy("_copy", "_finish").select(*[docs[c] for c in docs.columns])
+    turn = F.xxhash64(text_id(), F.lit(seed))
+    inside = F.shiftrightunsigned(F.shiftleft(turn, _PIECE_BITS), 11) / float(1 << 53)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", word_count(F.col("text")).alias("size"), F.shiftrightunsigned(turn, 64 - _PIECE_BITS).alias("piece"), inside.alias("inside"))
+    pieces = stored(rows.groupBy("source", "piece").agg(F.sum("size").alias("piece_size")), "queue-pieces")
+    targets = source_targets(pieces.groupBy("source").agg(F.sum("piece_size").alias("source_size")), weights, budget, most_repeats)
+    before = F.coalesce(F.sum("piece_size").over(Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    queues = pieces.withColumn("before", before).alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select("p.*", "source_size", "target")
+    queues = queues if pieces.count() > BROADCAST_PIECES else F.broadcast(queues)
+    at = F.col("before") + F.col("inside") * F.col("piece_size")
+    copies = F.explode(F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), lambda k: F.try_divide(F.col("at") + k * F.col("source_size"), F.col("target"))))
+    taken = rows.where("size > 0").alias("d").join(queues.alias("q"), F.expr("d.source <=> q.source AND d.piece = q.piece")).select("row", "source_size", "target", at.alias("at"))
+    return taken.select("row", copies.alias("finish")).where("finish <= 1").orderBy("finish", "row.doc_id").select("row.*")
 
 
 def mix_report(spark, data_dir: str) -> DataFrame:

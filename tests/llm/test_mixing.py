@@ -62,3 +62,14 @@ def test_mixed_documents_are_whole_and_interleaved(sample):
     words = sum(len((r.text or "").split()) for r in rows)
     assert words == pytest.approx(1.5 * sum(len((r.text or "").split()) for r in texts.values()), rel=0.1)
     assert len({r.source for r in rows[:200]}) == 20
+
+
+def test_each_quarter_of_the_mix_has_the_overall_shares(documents):
+    rows = [(i, "w " * (1 + i % 7), "abc"[i % 10 // 4]) for i in range(6000)]
+    docs = documents(rows).selectExpr("*", "1 AS finish", "2 AS piece", "3 AS _copy", "4 AS `row`")
+    mixed = [r.source for r in mix_documents(docs).collect()]
+    quarter = len(mixed) // 4
+    for source in "abc":
+        overall = mixed.count(source) / len(mixed)
+        for k in range(4):
+            assert mixed[k * quarter : (k + 1) * quarter].count(source) / quarter == pytest.approx(overall, abs=0.03)
