@@ -143,7 +143,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark."""
     found = _hits(docs.select(_key(), "text"), benchmark).where("contaminated").select(F.col("key").alias("_found"))
-    return docs.withColumn("_key", _key()).join(found, F.col("_key") == F.col("_found"), "left_anti").drop("_key")
+    return docs.join(found, _key() == found["_found"], "left_anti")
 
 
 def benchmark_report(spark, data_dir: str) -> DataFrame:

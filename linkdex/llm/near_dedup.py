@@ -209,7 +209,7 @@ def near_copies(docs: DataFrame, tile_rows: int = 256, tile_bytes: int = 4 << 20
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay: one document of each class, with all columns."""
     gone = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.withColumn("_own", text_id()).join(gone, F.col("_own") == F.col("_id"), "left_anti").drop("_own")
+    return docs.join(gone, text_id() == gone["_id"], "left_anti")
 
 
 def near_copies_report(spark, data_dir: str) -> DataFrame:
