@@ -18,22 +18,27 @@ from linkdex.session import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the model learnt from ``labels`` calls toxic go."""
     return without_toxic(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near copies stays."""
     return without_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold text of ``benchmark`` go."""
     return decontaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents in the order of the mix, as often as it takes them."""
     return mix_documents(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The shard of each document and its place in it."""
     return shard_plan(docs)
 
 
