@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdex.llm.spans import Span, apart, span_table
+from linkdex.llm.spans import Span, clear_of, span_table
 from linkdex.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -69,7 +69,8 @@ def _tokens(text: str, base: list[Span]) -> list[tuple[int, int, str, str, int]]
     """Start, end, sort, key and known label (0: none) of the field's tokens, in the order of the text."""
     out = [(s, e, text[s:e], LABELS.index(kind)) for kind, s, e in base]
     if "@" in text or DIGIT.search(text):
-        out += [(*m.span(), m[0], 0) for m in TOKEN.finditer(text) if apart(("", *m.span()), base)]
+        clear = clear_of(base)
+        out += [(*m.span(), m[0], 0) for m in TOKEN.finditer(text) if clear(*m.span())]
     rows = []
     for start, end, token, label in sorted(out):
         key = re.sub(r"[^0-9a-z]", "", token.lower())

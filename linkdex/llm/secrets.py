@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from linkdex.llm.spans import Span, apart, span_table
+from linkdex.llm.spans import Span, clear_of, span_table
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -64,7 +64,7 @@ def randomness(token: str) -> float:
 
 
 def _as_small_text(token: str) -> float:
-    """The same for a token without capitals, by its letters too: how much likelier it is as text than as a random string.
+    """How much likelier a token without capitals is as text than as a random string, by its letters and changes of kind.
 
     By Markov's inequality text has a ratio this low with at most that probability.
     """
@@ -77,9 +77,16 @@ def _as_small_text(token: str) -> float:
 
 
 def as_text(token: str) -> float:
+    """The probability that ordinary text of this length looks as random, by its letters or its kinds of characters.
+
+    Capitals are judged as the same small letters.  Taking the better of two tests doubles it.
+    """
+    letters = _as_small_text(token.lower()) if any(c.isalpha() for c in token) else 1.0
+    return letters if token.islower() else min(1.0, 2 * min(letters, _by_changes(token)))
+
+
+def _by_changes(token: str) -> float:
     """The probability that ordinary text of this length changes between kinds of characters as often."""
-    if token.islower():
-        return _as_small_text(token)
     kind = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in token]
     changes, n = sum(a != b and a + b != "Aa" for a, b in zip(kind, kind[1:], strict=False)), len(token) - 1
     if changes <= n * CHANGES:
@@ -96,7 +103,8 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         base += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     base += [("access", *m.span()) for m in ACCESS.finditer(text)]
     base += [("hex", *m.span()) for m in HEX.finditer(text)]
-    tested = sorted((as_text(m[0]), m.span()) for m in TOKEN.finditer(text) if apart(("random", *m.span()), base))
+    clear = clear_of(base)
+    tested = sorted((as_text(m[0]), m.span()) for m in TOKEN.finditer(text) if clear(*m.span()))
     last = max((i for i, (p, _) in enumerate(tested, 1) if p <= FALSE_FINDS * i / len(tested)), default=0)
     return base, [("random", *span) for _, span in tested[:last] if randomness(text[slice(*span)]) >= 0.01]
 

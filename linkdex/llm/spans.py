@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,8 +19,22 @@ def joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def apart(span: Span, others: list[Span]) -> bool:
-    return all(span[2] <= start or span[1] >= end for _, start, end in others)
+def clear_of(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a stretch from ``start`` to ``end`` touches none of ``spans``, found by binary search."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def clear(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i == len(ends) or starts[i] >= end
+
+    return clear
 
 
 def span_table(docs: DataFrame, kinds: tuple[str, ...], find: Callable[[str], tuple[list[Span], list[Span]]], by_start: bool) -> DataFrame:
