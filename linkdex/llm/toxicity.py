@@ -2,7 +2,7 @@
 
 The kernel compares two words by the letter triples that they have in common in the same order,
 with gaps allowed; each triple counts less the longer the stretch it spans.  So "i.d.i.o.t" is
-still close to "idiot".  Landmark words (Nystroem's method) stand for all training words.  The
+still close to "idiot", and so is "i d i o t": single letters in a row are one word.  Landmark words (Nystroem's method) stand for all training words.  The
 trained machine is then one weight per letter triple, and a text is scored in one pass over its
 bytes.  A document's score follows from its worst word and
 from how many words are on the toxic side.
@@ -60,6 +60,14 @@ def _triples(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         yield word[:size][ok], triple[ok], DECAY ** (j + 1)
 
 
+def _spelled_out(words: Words) -> Words:
+    """``words`` with single letters in a row as one word, so that "i d i o t" is read as "idiot"."""
+    text, single = words.text_of, words.ends - words.starts == 1
+    joined = np.append(False, single[1:] & single[:-1] & (text[1:] == text[:-1]))[: len(single)]
+    first = np.append(0, np.cumsum(~joined))[words.first]
+    return Words(words.codes[~joined], first, words.starts[~joined], words.ends[~np.append(joined[1:], False)[: len(joined)]], words.data)
+
+
 @dataclass
 class ToxicityModel:
     """Weights of letter triples, and the scale that turns what a document's words get into a score."""
@@ -70,7 +78,7 @@ class ToxicityModel:
 
     def worst(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The highest decision value of any word of each text, at least -1, and how many are over 0.5."""
-        words = split(texts)
+        words = _spelled_out(split(texts))
         n = len(words.codes)
         total, norm = np.zeros(n), np.full(n, 1e-9)
         for word, triple, weight in _triples(words):

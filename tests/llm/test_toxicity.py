@@ -21,9 +21,9 @@ def test_inserted_characters_and_odd_rows(spark, documents):
     lines = [f"the {a} and {b} were here on time" for a in ("cat", "dog", "house", "river", "garden") for b in ("tree", "stone", "cloud", "window")]
     docs = documents([line + (" blorgface" if i % 4 == 0 else "") for i, line in enumerate(lines * 3)])
     model = train(docs.selectExpr("doc_id", "text", "int(text LIKE '%blorg%') AS toxic"))
-    texts = ["you blorgface", "you b.l.o.r.g.f.a.c.e", "the dog and the window", None, "", "x" * 100_000, "BLORGFACE! go", ". . ."]
+    texts = ["you blorgface", "you b.l.o.r.g.f.a.c.e", "the dog and the window", None, "", "x" * 100_000, "BLORGFACE! go", ". . .", "you b l o r g f a c e you", "a b c d e f g h", "b l o r g", "f a c e"]
     score = {r.doc_id: r.score for r in toxicity(documents(texts).selectExpr("*", "1 AS score"), model).collect()}
-    assert [i for i in score if score[i] >= 0.7] == [0, 1, 6]
+    assert [i for i in score if score[i] >= 0.7] == [0, 1, 6, 8]
     assert toxicity(documents([]), model).count() == 0
 
 
