@@ -1,41 +1,41 @@
 """Arrival-batch maintenance of keyed tables: per-user friend lists and mutual friends.
 
-The log is applied in arrival batches (UTC date of ``ingested_at``).  Applying batch ``d``
-writes a version folder holding the rows of every key the batch touches, recomputed from
-the log rows received up to ``d`` -- an upsert of those keys.  A version's name also tells how
-many rows the log held up to the end of ``d``, so more rows for a day make that day and the
-later ones due again.  The stored table is the latest version of each key over the *committed
-prefix*: the unbroken run of batches, oldest first, whose version carries Spark's ``_SUCCESS``
-marker.  Hence:
-
-* after a stop, a rerun applies exactly the batches not yet committed and the table never
-  reflects a later batch while an earlier one is missing;
-* a run in the middle of a day takes what has arrived, and the next run adds the rest;
-* applying a batch again rewrites the same rows, which changes nothing;
-* because a version depends only on the log up to its date, independent versions are
-  computed concurrently (Spark runs jobs from several threads), which hides the per-job
-  overhead of many small daily batches.
-
-Only keys touched by a batch are rewritten: for friend lists the users the batch mentions,
-for mutual friends every pair with an end whose friend list changed.
+The log is merged in arrival batches (UTC date of ``ingested_at``), oldest first.  A table is a
+folder of runs.  Each run merges the batches that are due, up to ``DAYS_PER_RUN`` of them, and
+writes the new rows of the keys they touch; the table is the latest row of each key.  The run's
+list of merged batches is written last and commits it:
+
+* after a stop, a rerun starts at the first batch not yet committed, and rows of an unfinished
+  run are never read;
+* a batch is due again when the log holds more rows for its day than were merged, so a run in
+  the middle of a day takes what has arrived, and the next run adds the rest;
+* merging a batch again changes nothing, since lists are joined as sets.
+
+Finding the due batches reads one column of the log.  Apart from that, a run reads only the log
+rows of its own days and the stored rows, and moves only the stored rows that it changes.  Every
+``FULL_EVERY``-th run writes the whole table, so that reading never goes back further.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate, takewhile
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkdex.operators.graph import linked_pairs, mutual_friends_for_pairs
+from linkdex.operators.graph import A, B, canonical_pairs, edge_set, linked_pairs, mutual_friends_for_pairs
 from linkdex.operators.quality import utc_day
+from linkdex.session import stored
 from linkdex.streaming.state import exists
 
+#: Days that a run which is behind merges at once.
+DAYS_PER_RUN = 30
+FULL_EVERY = 20
+
 FRIEND_LISTS = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -53,9 +53,11 @@ PAIR_ROWS = T.StructType(
     ]
 )
 
+EDGES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("friend_id", T.LongType())])
+
 
 class Batch(NamedTuple):
-    """A day of arrivals and the number of log rows received up to its end."""
+    """A day of arrivals and the number of its rows."""
 
     day: dt.date
     rows: int
@@ -64,81 +66,112 @@ class Batch(NamedTuple):
 def arrival_batches(log: DataFrame) -> list[Batch]:
     """The batches of the log, oldest first (one small row per day)."""
     per_day = log.groupBy(utc_day(F.col("ingested_at")).alias("day")).count().orderBy("day").collect()
-    return [Batch(r[0], rows) for r, rows in zip(per_day, accumulate(r[1] for r in per_day), strict=True)]
-
-
-def _version(table: str, batch: Batch) -> str:
-    return f"{table}/v={batch.day.isoformat()}/rows={batch.rows}"
+    return [Batch(*r) for r in per_day]
 
 
-def _applied(spark: SparkSession, table: str, batch: Batch) -> bool:
-    return exists(spark, f"{_version(table, batch)}/_SUCCESS")
-
-
-def _apply(
-    spark: SparkSession,
-    log: DataFrame,
-    table: str,
-    rows_for: Callable[[DataFrame, dt.date], DataFrame],
-    parallelism: int,
-) -> list[Batch]:
-    batches = arrival_batches(log)
+def _midnight(day: dt.date) -> Column:
+    """The start of a UTC day, to compare with a plain column so that Parquet can skip row groups."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.UTC))
 
-    def apply_one(batch: Batch) -> None:
-        rows_for(log, batch.day).write.mode("overwrite").parquet(_version(table, batch))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(apply_one, [b for b in batches if not _applied(spark, table, b)]))
-    return batches
+def _read_runs(spark: SparkSession, folder: str, schema: T.StructType, runs: range) -> DataFrame:
+    """The rows that ``runs`` wrote, with the column ``run``."""
+    full = T.StructType([*schema.fields, T.StructField("run", T.LongType())])
+    if not runs:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", folder).parquet(*[f"{folder}/run={run}" for run in runs])
 
 
-def _latest(spark: SparkSession, table: str, batches: list[Batch], keys: list[str], schema: T.StructType) -> DataFrame:
-    prefix = list(takewhile(lambda b: _applied(spark, table, b), batches))
-    if not prefix:
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("v", T.DateType()), T.StructField("rows", T.LongType())])
-    stored = spark.read.schema(full).parquet(table).where(F.col("v") <= F.lit(prefix[-1].day))
+def _current(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str], before: int) -> DataFrame:
+    """The latest row of each key, as it was before run ``before``."""
+    last_full = max(0, before - 1) // FULL_EVERY * FULL_EVERY
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = stored.groupBy(*keys).agg(F.max(F.struct("v", "rows", *values)).alias("_l"))
+    rows = _read_runs(spark, folder, schema, range(last_full, before))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "run").alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
 
 
-def _midnight(day: dt.date) -> Column:
-    """The start of a UTC day, to compare with a plain column so that Parquet can skip row groups."""
-    return F.lit(dt.datetime.combine(day, dt.time(), dt.UTC))
-
-
-def friend_list_rows(log: DataFrame, day: dt.date) -> DataFrame:
-    """Rows of the users mentioned on ``day``, over every log row received up to ``day``."""
-    received = log.where(F.col("ingested_at") < _midnight(day + dt.timedelta(days=1)))
-    users = received.where(F.col("ingested_at") >= _midnight(day)).select("user_id").distinct()
-    received = received.join(users, "user_id", "left_semi")
-    return received.groupBy("user_id").agg(
-        F.sort_array(F.collect_set("friend_id")).alias("friends"),
-        F.max("listed_at").alias("last_listed_at"),
-    ).select("user_id", "friends", F.size("friends").cast("bigint").alias("n_friends"), "last_listed_at")
-
-
-def upsert_friend_lists(spark: SparkSession, log: DataFrame, table: str, parallelism: int = 8) -> DataFrame:
-    """Apply every uncommitted arrival batch to the friend-list table at ``table``."""
-    batches = _apply(spark, log, table, friend_list_rows, parallelism)
-    return _latest(spark, table, batches, ["user_id"], FRIEND_LISTS)
-
-
-def mutual_rows(log: DataFrame, day: dt.date) -> DataFrame:
-    """Mutual friends, as of ``day``, of every pair with an end whose friend list changed."""
-    listed = log.where(F.col("friend_id").isNotNull() & (F.col("ingested_at") < _midnight(day + dt.timedelta(days=1))))
-    firsts = listed.groupBy("user_id", "friend_id").agg(F.min("ingested_at").alias("_first"))
-    edges = firsts.select("user_id", "friend_id")
-    changed = firsts.where(F.col("_first") >= _midnight(day)).select("user_id").distinct()
-    pairs = linked_pairs(edges).select("user_a", "user_b")
-    touched = pairs.join(changed.select(F.col("user_id").alias("user_a")), "user_a", "left_semi").unionByName(
-        pairs.join(changed.select(F.col("user_id").alias("user_b")), "user_b", "left_semi")
-    )
-    return mutual_friends_for_pairs(edges, touched)
-
-
-def incremental_mutual_friends(spark: SparkSession, log: DataFrame, table: str, parallelism: int = 8) -> DataFrame:
-    """Apply every uncommitted arrival batch to the mutual-friends table at ``table``."""
-    batches = _apply(spark, log, table, mutual_rows, parallelism)
-    return _latest(spark, table, batches, ["user_a", "user_b"], PAIR_ROWS)
+def _upsert(new: DataFrame, folder: str, schema: T.StructType, keys: list[str], merged: dict[str, Column], run: int) -> None:
+    """Write, as run ``run``, the rows of ``new`` merged with the stored rows of the same keys."""
+    old = _current(new.sparkSession, folder, schema, keys, run)
+    if run % FULL_EVERY:
+        old = old.join(new.select(*keys), keys, "left_semi")
+    rows = old.select(*new.columns).unionByName(new).groupBy(*keys).agg(*[c.alias(name) for name, c in merged.items()])
+    rows.write.mode("overwrite").parquet(f"{folder}/run={run}")
+
+
+def _all_of(lists: str) -> Column:
+    """The sorted distinct ids of all lists of a group."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(lists))))
+
+
+def _merge_due(spark: SparkSession, log: DataFrame, table: str, merge: Callable[[DataFrame, int], None], days_per_run: int) -> int:
+    """Merge the due batches run by run; returns the number of runs committed so far."""
+    ledger = f"{table}/merged"
+    done = spark.read.schema("day date, rows long, run long").parquet(ledger).orderBy("run").collect() if exists(spark, ledger) else []
+    run = done[-1].run + 1 if done else 0
+    rows_merged = {r.day: r.rows for r in done}
+    due = [b for b in arrival_batches(log) if rows_merged.get(b.day) != b.rows]
+    for run, some in enumerate(batched(due, days_per_run), run):
+        days = [b.day for b in some]
+        arrived = log.where((F.col("ingested_at") >= _midnight(days[0])) & (F.col("ingested_at") < _midnight(days[-1] + dt.timedelta(days=1))))
+        merge(arrived.where(utc_day(F.col("ingested_at")).isin(days)), run)
+        spark.createDataFrame(list(some), "day date, rows long").coalesce(1).write.mode("overwrite").parquet(f"{ledger}/run={run}")
+    return run + 1 if due else run
+
+
+def upsert_friend_lists(spark: SparkSession, log: DataFrame, table: str, days_per_run: int = DAYS_PER_RUN) -> DataFrame:
+    """Merge every due arrival batch into the friend-list table at ``table``."""
+    lists = f"{table}/lists"
+
+    def merge(arrived: DataFrame, run: int) -> None:
+        new = arrived.groupBy("user_id").agg(F.collect_set("friend_id").alias("friends"), F.max("listed_at").alias("last_listed_at"))
+        merged = {"friends": _all_of("friends"), "n_friends": F.size(_all_of("friends")).cast("long"), "last_listed_at": F.max("last_listed_at")}
+        _upsert(new, lists, FRIEND_LISTS, ["user_id"], merged, run)
+
+    runs = _merge_due(spark, log, table, merge, days_per_run)
+    return _current(spark, lists, FRIEND_LISTS, ["user_id"], runs)
+
+
+def _touching(edges: DataFrame, new: DataFrame) -> DataFrame:
+    """The edges from or to any user of a new edge."""
+    ends = new.select(F.explode(F.array("user_id", "friend_id")).alias("user_id")).distinct()
+    listing = edges.join(ends, "user_id", "left_semi")
+    listed = edges.join(ends.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
+    return listing.unionByName(listed.select("user_id", "friend_id")).distinct()
+
+
+def new_mutual_friends(new: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual``: what the edges ``new`` add to the mutual friends of pairs.
+
+    ``edges`` holds all edges from or to the users of ``new``, the new ones too.  Pairs of a new edge
+    come with their whole list, which may be empty.  Any other pair gains a friend only when one of
+    the two lists someone new whom the other lists as well.  To find it, the new edge is joined to
+    the mutual listings of its user or to the users listing its friend, whichever are fewer.
+    """
+    own = mutual_friends_for_pairs(edges, canonical_pairs(new, "user_id", "friend_id"))
+    pairs = linked_pairs(edges).where("reciprocal")
+    circle = pairs.select(F.col(A).alias("user_id"), F.col(B).alias("other")).unionByName(pairs.select(F.col(B).alias("user_id"), F.col(A).alias("other")))
+    listers = edges.select(F.col("user_id").alias("other"), "friend_id")
+    sized = new.join(circle.groupBy("user_id").agg(F.count("*").alias("_circle")), "user_id")
+    sized = sized.join(listers.groupBy("friend_id").agg(F.count("*").alias("_listers")), "friend_id")
+    from_circle = sized.where("_circle <= _listers").join(circle, "user_id").join(listers, ["other", "friend_id"], "left_semi")
+    from_listers = sized.where("_circle > _listers").join(listers, "friend_id").join(circle, ["user_id", "other"], "left_semi")
+    gained = from_circle.unionByName(from_listers).groupBy(F.least("user_id", "other").alias(A), F.greatest("user_id", "other").alias(B))
+    return own.unionByName(gained.agg(F.collect_set("friend_id").alias("mutual")))
+
+
+def incremental_mutual_friends(spark: SparkSession, log: DataFrame, table: str, days_per_run: int = DAYS_PER_RUN) -> DataFrame:
+    """Merge every due arrival batch into the mutual-friends table at ``table``."""
+    edges, pairs = f"{table}/edges", f"{table}/pairs"
+
+    def merge(arrived: DataFrame, run: int) -> None:
+        known = _read_runs(spark, edges, EDGES, range(run)).drop("run")
+        edge_set(arrived).join(known, ["user_id", "friend_id"], "left_anti").write.mode("overwrite").parquet(f"{edges}/run={run}")
+        new = _read_runs(spark, edges, EDGES, range(run, run + 1)).drop("run")
+        near = stored(_touching(_read_runs(spark, edges, EDGES, range(run + 1)).drop("run"), new), "touched-edges")
+        gained = stored(new_mutual_friends(new, near), "gained-mutual-friends")
+        _upsert(gained, pairs, PAIR_ROWS, [A, B], {"mutual": _all_of("mutual")}, run)
+
+    runs = _merge_due(spark, log, table, merge, days_per_run)
+    return _current(spark, pairs, PAIR_ROWS, [A, B], runs)

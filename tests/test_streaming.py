@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 from linkdex.operators import graph as g
 from linkdex.operators import text as t
@@ -78,3 +79,31 @@ def test_batch_tables_take_the_rest_of_a_day_later(spark, scratch):
     got = {r.user_id: r.friends for r in batches.upsert_friend_lists(spark, evening, lists).collect()}
     assert got == {1: [2, 3, 4, 5], 2: [1, 3, 4], 5: [1, 2]}
     assert _rows(batches.incremental_mutual_friends(spark, evening, pairs)) == _rows(g.mutual_friends(g.edge_set(evening)))
+
+
+def test_daily_merges_equal_one_shot_on_a_random_graph(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "FULL_EVERY", 3)
+    rng = random.Random(5)
+    # User 0 is a hub; self-loops, repeats and empty lists occur too.
+    days = [[(rng.randrange(12), rng.choice([0, None, *range(12)])) for _ in range(14)] + [(0, d)] for d in range(1, 6)]
+    log = _log(spark, days[0], 1)
+    for day, pairs in enumerate(days[1:], 2):
+        log = log.unionByName(_log(spark, pairs, day))
+    lists, mutual = os.path.join(scratch, "lists"), os.path.join(scratch, "mutual")
+    for day in (1, 2, 5):
+        received = log.where(f"day(ingested_at) <= {day}")
+        assert _rows(batches.incremental_mutual_friends(spark, received, mutual, days_per_run=1)) == _rows(g.mutual_friends(g.edge_set(received)))
+        got = batches.upsert_friend_lists(spark, received, lists, days_per_run=1)
+        assert _rows(got) == _rows(batches.upsert_friend_lists(spark, received, os.path.join(scratch, f"fresh{day}")))
+
+
+def test_a_day_rewrites_only_what_it_changes_and_a_broken_run_is_redone(spark, scratch):
+    table = os.path.join(scratch, "mutual")
+    first = _log(spark, [(1, 2), (2, 1), (1, 3), (3, 1), (7, 8), (8, 7), (7, 9), (8, 9)], 1)
+    log = first.unionByName(_log(spark, [(2, 3), (1, 2)], 2))
+    batches.incremental_mutual_friends(spark, first, table)
+    # What a run left behind that stopped before its end:
+    spark.createDataFrame([(7, 8, [1])], batches.PAIR_ROWS).write.parquet(os.path.join(table, "pairs", "run=1"))
+    assert _rows(batches.incremental_mutual_friends(spark, first, table)) == _rows(g.mutual_friends(g.edge_set(first)))
+    assert _rows(batches.incremental_mutual_friends(spark, log, table)) == _rows(g.mutual_friends(g.edge_set(log)))
+    assert _rows(spark.read.parquet(os.path.join(table, "pairs", "run=1"))) == [(1, 2, (3,)), (2, 3, ())]
