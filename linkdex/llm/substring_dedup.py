@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkdex.llm.tables import text_id
+from linkdex.llm.tables import spread_join, text_id
 from linkdex.llm.words import RunHashes, lowest, slices, split, utf8
 from linkdex.session import stored
 
@@ -63,7 +63,7 @@ def _edges(window: int):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = split(batch.column("text"))
-            text, start, n, alone = _ranges(batch.column("paths"))
+            text, start, n, alone, anchor = _ranges(batch.column("paths"))
             codes = RunHashes(words.codes).windows(window)
             path = np.repeat(np.arange(len(n)), n)
             at = start[path] + np.arange(len(path)) - np.repeat(np.cumsum(n) - n, n)
@@ -71,8 +71,8 @@ def _edges(window: int):
             inside = place + window <= words.first[text[path] + 1]  # false only for an id with several texts
             path, at, place = path[inside], at[inside], place[inside]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text[path])), pa.array(codes[place].view(np.int64)), pa.array(at.astype(np.int32)), pa.array(alone[path])],
-                ["id", "edge", "start", "alone"],
+                [batch.column("id").take(pa.array(text[path])), pa.array(codes[place].view(np.int64)), pa.array(at.astype(np.int32)), pa.array(alone[path]), pa.array(anchor[path])],
+                ["id", "edge", "start", "alone", "anchor"],
             )
 
     return expand
@@ -85,19 +85,20 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stand in a row anywhere else, in the same text too.
     """
     paths = docs.mapInArrow(_paths(window), "id long, anchor long, content long, start int, n int")
-    seen_twice = paths.groupBy("anchor").count().where("count > 1").select("anchor")
-    paths = stored(paths.join(seen_twice, "anchor", "left_semi"), "repeated-anchors")
+    seen_twice = stored(paths.groupBy("anchor").count().where("count > 1"), "anchor-counts")
+    paths = stored(spread_join(paths, seen_twice, ["anchor"], "count", "left_semi"), "repeated-anchors")
     kinds = paths.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.max("n").alias("n"), F.min(F.struct("id", "start")).alias("at"))
     kinds = stored(kinds, "path-kinds")
-    whole = paths.join(kinds.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("id", "start", (F.col("n") + window - 1).alias("n"))
+    copied = kinds.where("copies > 1").select("anchor", "content", "copies")
+    whole = spread_join(paths, copied, ["anchor", "content"], "copies", "left_semi").select("id", "start", (F.col("n") + window - 1).alias("n"))
 
     branches = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_paths = kinds.join(branches, "anchor").select("at.id", F.struct("at.start", "n", (F.col("copies") == 1).alias("alone")).alias("path"))
+    open_paths = kinds.join(branches, "anchor").select("at.id", F.struct("at.start", "n", (F.col("copies") == 1).alias("alone"), "anchor").alias("path"))
     open_paths = open_paths.groupBy("id").agg(F.collect_list("path").alias("paths"))
-    edges = docs.join(open_paths, "id").mapInArrow(_edges(window), "id long, edge long, start int, alone boolean")
+    edges = docs.join(open_paths, "id").mapInArrow(_edges(window), "id long, edge long, start int, alone boolean, anchor long")
     edges = stored(edges, "path-edges")
-    shared = edges.groupBy("edge").count().where("count > 1").select("edge")
-    parts = edges.where("alone").join(shared, "edge").select("id", "start", F.lit(window).alias("n"))
+    shared = edges.groupBy("anchor", "edge").count().where("count > 1").select("anchor", "edge")
+    parts = edges.where("alone").join(shared, ["anchor", "edge"], "left_semi").select("id", "start", F.lit(window).alias("n"))
     return whole.unionByName(parts).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
 
