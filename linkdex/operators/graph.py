@@ -304,3 +304,19 @@ def friend_recommendations(edges: DataFrame, max_connector: int = 1000, k: int =
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "candidate_id", "n_common")
     )
+
+
+def merged_lists(log_edges: DataFrame, export_edges: DataFrame, per_line: int = 5000) -> DataFrame:
+    """``user_id, line_part, line, n_log_only, n_export_only``: the friend lists of two edge sets as one export.
+
+    A line is ``user<TAB>f1,f2`` with at most ``per_line`` friends in ascending order; longer lists
+    go on in further lines.  The counts say how many of a line's friends only one side has.
+    """
+    sides = log_edges.withColumn("side", F.lit(1)).unionByName(export_edges.withColumn("side", F.lit(2)))
+    listings = sides.groupBy("user_id", "friend_id").agg(F.sum("side").alias("side"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("friend_id"))
+    parted = listings.withColumn("line_part", F.floor((place - 1) / per_line) + 1)
+    friends = F.array_join(F.sort_array(F.collect_list("friend_id")).cast("array<string>"), ",")
+    return parted.groupBy("user_id", "line_part").agg(
+        friends.alias("_friends"), F.count_if(F.col("side") == 1).alias("n_log_only"), F.count_if(F.col("side") == 2).alias("n_export_only")
+    ).select("user_id", "line_part", F.concat_ws("\t", F.col("user_id").cast("string"), "_friends").alias("line"), "n_log_only", "n_export_only")

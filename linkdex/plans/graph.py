@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkdex.operators import graph as g
+from linkdex.operators.bursts import listing_bursts as _bursts
 from linkdex.operators.communities import friend_communities as _communities
 from linkdex.operators.components import connected_components as _components
+from linkdex.operators.cores import friend_cores as _cores
 from linkdex.operators.influence import user_influence as _influence
 from linkdex.sources.tables import read_edge_log
 
@@ -54,6 +56,16 @@ def friend_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.degree_distribution(g.friend_counts(read_edge_log(spark, data_dir)))
 
 
+def friend_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly knit a circle each user belongs to: real circles against many loose contacts."""
+    return _cores(read_edge_log(spark, data_dir))
+
+
+def listing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 hours in which each user listed the most new friends."""
+    return _bursts(read_edge_log(spark, data_dir))
+
+
 def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: distinct friends listed, distinct listers, and ids in both sets."""
     return g.friend_counts(read_edge_log(spark, data_dir))
@@ -218,3 +230,11 @@ walk(id, reach) USING KEY (id) AS (
   GROUP BY l.friend_id HAVING min(w.reach) < coalesce((SELECT reach FROM recurring.walk r WHERE r.id = l.friend_id), 9223372036854775807))
 SELECT id AS user_id, reach AS component_id FROM walk
 """
+
+LISTING_BURSTS_SQL = """
+WITH e AS (SELECT user_id, friend_id, min(listed_at) AS t FROM friend_edges WHERE friend_id <> user_id GROUP BY 1, 2),
+c AS (SELECT user_id, t, count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(t)
+             RANGE BETWEEN CURRENT ROW AND 86399999999 FOLLOWING) AS n FROM e)
+SELECT user_id, t AS burst_start, n AS n_new FROM c
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, t) = 1
+"""

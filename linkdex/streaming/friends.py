@@ -113,3 +113,33 @@ def maintain_hourly_listings(spark: SparkSession, source: str, state: str, water
 
     run_available(in_time, on_batch, f"{state}/checkpoint")
     return read_batches(spark, f"{state}/hours", HOURS).groupBy("hour_start", "hour_end", "channel").agg(F.sum("n_listings").alias("n_listings"))
+
+
+def maintain_confirmations(spark: SparkSession, source: str, state: str) -> DataFrame:
+    """Process the available log files; return when each friendship became mutual, and who was first.
+
+    The state is one row per pair with both sides' first listing so far.  A late row with an earlier
+    time changes its pair, so files may come in any order.
+    """
+    up = F.col("user_id") < F.col("friend_id")
+    firsts = (
+        stream_source(spark, source, EDGE_LOG_SCHEMA)
+        .where(F.col("user_id") != F.col("friend_id"))
+        .groupBy(F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"))
+        .agg(F.min(F.when(up, F.col("listed_at"))).alias("by_a"), F.min(F.when(~up, F.col("listed_at"))).alias("by_b"))
+    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{state}/first-listings", batch_id)
+
+    run_available(firsts, on_batch, f"{state}/checkpoint", mode="update")
+    stored = read_batches(spark, f"{state}/first-listings", firsts.schema)
+    pairs = stored.groupBy("user_a", "user_b").agg(F.min("by_a").alias("by_a"), F.min("by_b").alias("by_b")).where("by_a IS NOT NULL AND by_b IS NOT NULL")
+    wait = F.abs(F.unix_micros("by_a") - F.unix_micros("by_b"))
+    return pairs.select(
+        "user_a",
+        "user_b",
+        F.when(F.col("by_b") < F.col("by_a"), F.col("user_b")).otherwise(F.col("user_a")).alias("first_by"),
+        F.greatest("by_a", "by_b").alias("mutual_since"),
+        F.floor(wait / 1_000_000).alias("wait_s"),
+    )
