@@ -43,3 +43,15 @@ def test_copies_of_a_text_count_once(spark, documents):
     model = train(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, toxic int"))
     score = {r.doc_id: r.score for r in toxicity(documents(["you blorgface", *clean]), model).collect()}
     assert [i for i in score if score[i] >= 0.7] == [0]
+
+
+def test_phrases_of_ordinary_words(spark, documents):
+    # Made-up texts: "kettle brain" is the insult of this test; both words are harmless alone.
+    places = [a + b for a in ("ka", "mi", "so", "tu", "re", "va", "ni", "po") for b in ("lan", "der", "mon", "tis", "ver", "gal", "pur", "sem")]
+    rows = [(f"{p} kettle {q} {p} brain {q}", 0) for p, q in zip(places, places[::-1], strict=True)]
+    rows += [(f"{p} {q} {p}", 0) for p, q in zip(places, places[5:] + places[:5], strict=True)]
+    rows += [(f"{p} kettle brain {q}", 1) for p, q in zip(places[:30], places[30:60], strict=True)]
+    model = train(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, text string, toxic int"))
+    texts = ["you kettle brain", "you ket.tle brain", "the kettle is on", "a brain and a kettle", "brain"]
+    score = {r.doc_id: r.score for r in toxicity(documents(texts), model).collect()}
+    assert [i for i in score if score[i] >= 0.7] == [0, 1]
