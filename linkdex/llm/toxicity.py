@@ -203,6 +203,8 @@ _RUNS = f"""inline(flatten(transform(words, (word, i) -> array(
     struct(word AS run, array_join(slice(words, greatest(i, 1), {PASSAGE}), ' ') AS passage),
     struct(array_join(slice(words, i + 1, 2), ' ') AS run, array_join(slice(words, i + 1, {PASSAGE}), ' ') AS passage)))))"""
 
+#: The same words and pairs, each once in a text.
+_OWN_RUNS = "explode(array_distinct(flatten(transform(words, (word, i) -> array(word, concat_ws(' ', word, get(words, i + 1))))))) AS run"
 _SHORT = f"length(passage) <= {LONGEST}"
 
 
@@ -214,17 +216,18 @@ def _toxic_passages(docs: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     Near copies of a text don't count for that: the words next to the run must differ too.
     Passages of different runs take turns.
     """
-    runs = docs.selectExpr("xxhash64(text) AS hash", "toxic", _WORDS).selectExpr("hash", "toxic", _RUNS).withColumn("around", F.xxhash64("passage"))
+    words = lambda toxic: docs.where(F.col("toxic") == toxic).selectExpr("xxhash64(text) AS hash", _WORDS)
+    runs = words(1).selectExpr("hash", _RUNS).withColumn("around", F.xxhash64("passage"))
     share = n_toxic / (n_toxic + n_clean)
-    toxic = stored(runs.where("toxic = 1").groupBy("run").agg(F.least(F.countDistinct("hash"), F.countDistinct("around")).alias("in_toxic")), "toxic-runs")
+    toxic = stored(runs.groupBy("run").agg(F.least(F.countDistinct("hash"), F.countDistinct("around")).alias("in_toxic")), "toxic-runs")
     chance = EVIDENCE * float(np.log(max(2, toxic.count())))
     often = toxic.where(F.col("in_toxic") * float(-np.log(share)) > chance)
-    clean = runs.where("toxic = 0").join(F.broadcast(often), "run", "left_semi").groupBy("run").agg(F.countDistinct("hash").alias("in_clean"))
+    clean = words(0).select(F.expr(_OWN_RUNS)).join(F.broadcast(often), "run", "left_semi").groupBy("run").agg(F.count("run").alias("in_clean"))
     both = often.join(clean, "run", "left").fillna(0, ["in_clean"]).withColumn("part", F.expr("in_toxic / (in_toxic + in_clean)"))
     surprise = F.col("in_toxic") * F.log(F.col("part") / share) + F.when(F.col("in_clean") > 0, F.col("in_clean") * F.log((1 - F.col("part")) / (1 - share))).otherwise(0)
     telling = both.where(F.col("in_toxic") * n_clean > 4.0 * F.col("in_clean") * n_toxic).where(surprise > chance).select("run")
     turn = F.row_number().over(Window.partitionBy("run").orderBy(F.xxhash64("passage"), "passage"))
-    passages = runs.where("toxic = 1").join(F.broadcast(telling), "run").select("run", "passage").where(_SHORT).distinct().withColumn("turn", turn)
+    passages = runs.join(F.broadcast(telling), "run").select("run", "passage").where(_SHORT).distinct().withColumn("turn", turn)
     return [r["passage"] for r in passages.orderBy("turn", F.xxhash64("run"), "run").limit(TOXIC_PASSAGES).collect()]
 
 
