@@ -306,6 +306,14 @@ def friend_recommendations(edges: DataFrame, max_connector: int = 1000, k: int =
     )
 
 
+def recommendation_hits(recommended: DataFrame, edges: DataFrame) -> DataFrame:
+    """By rank, how many of the ``recommended`` people are linked to the user in ``edges``, in either direction."""
+    pairs = recommended.select("rank", F.least("user_id", "candidate_id").alias(A), F.greatest("user_id", "candidate_id").alias(B))
+    linked = linked_pairs(edges).select(A, B, F.lit(1).alias("_hit"))
+    counts = pairs.join(linked, [A, B], "left").groupBy("rank").agg(F.count(F.lit(1)).alias("n_recommended"), F.count("_hit").alias("n_hits"))
+    return counts.withColumn("hit_rate", F.col("n_hits") / F.col("n_recommended"))
+
+
 def merged_lists(log_edges: DataFrame, export_edges: DataFrame, per_line: int = 5000) -> DataFrame:
     """``user_id, line_part, line, n_log_only, n_export_only``: the friend lists of two edge sets as one export.
 

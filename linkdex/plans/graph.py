@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkdex.operators import graph as g
 from linkdex.operators.bursts import listing_bursts as _bursts
@@ -86,6 +87,13 @@ def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.friend_recommendations(_edges(spark, data_dir), max_connector=1000, k=10)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00Z") -> DataFrame:
+    """How many recommendations from the rows known at ``cutoff`` became friendships later, by rank."""
+    log = read_edge_log(spark, data_dir)
+    known = g.edge_set(log.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp")))
+    return g.recommendation_hits(g.friend_recommendations(known, max_connector=1000, k=10), g.edge_set(log))
+
+
 def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user is listed by users who are themselves much listed."""
     return _influence(read_edge_log(spark, data_dir))
@@ -218,6 +226,16 @@ r AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_co
 SELECT * FROM r WHERE rank <= 10
 """
 
+#: Recommendations from the rows that had arrived before 1 May 2026 UTC, held against the whole log.
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH known AS (SELECT * FROM friend_edges WHERE epoch_us(ingested_at) < 1777593600000000),
+rec AS ({FRIEND_RECOMMENDATIONS_SQL.replace("friend_edges", "known")}),
+hit AS (SELECT rank, EXISTS (SELECT 1 FROM friend_edges x WHERE (x.user_id = rec.user_id AND x.friend_id = rec.candidate_id)
+                             OR (x.user_id = rec.candidate_id AND x.friend_id = rec.user_id)) AS h FROM rec)
+SELECT rank, count(*)::BIGINT AS n_recommended, count(*) FILTER (WHERE h)::BIGINT AS n_hits, count(*) FILTER (WHERE h) / count(*) AS hit_rate
+FROM hit GROUP BY rank
+"""
+
 CONNECTED_COMPONENTS_SQL = """
 WITH RECURSIVE l(user_id, friend_id) AS (
   SELECT user_id, friend_id FROM friend_edges WHERE friend_id IS NOT NULL
