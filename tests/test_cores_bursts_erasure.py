@@ -47,6 +47,19 @@ def test_bursts_cross_midnight_and_end_before_24_hours(spark):
     assert [tuple(r) for r in listing_bursts(spark.createDataFrame(rows, SCHEMA)).collect()] == [(1, start, 3)]
 
 
+def test_bursts_equal_counting_each_span_without_summing_each_anew(spark):
+    rng, start = random.Random(5), dt.datetime(2026, 1, 1)
+    rows = [(rng.randrange(3), 10 + i, start + dt.timedelta(hours=rng.randrange(200)), start, "app") for i in range(150)]
+    expected = {}
+    for user in range(3):
+        at = [r[2] for r in rows if r[0] == user]
+        n, before = max((sum(t <= x < t + dt.timedelta(days=1) for x in at), start - t) for t in at)
+        expected[user] = (start - before, n)
+    bursts = listing_bursts(spark.createDataFrame(rows, SCHEMA))
+    assert {r.user_id: (r.burst_start, r.n_new) for r in bursts.collect()} == expected
+    assert "RangeFrame" not in bursts._jdf.queryExecution().toString()  # its time grows with the square of a day's listings
+
+
 def test_late_row_changes_a_stored_confirmation(spark, scratch):
     def landed(name, rows):
         at = lambda h: dt.datetime(2026, 1, 1) + dt.timedelta(hours=h)
