@@ -6,6 +6,7 @@ import pytest
 from linkdex.operators.communities import friend_communities, friendship_weights, modularity
 from linkdex.operators.components import connected_components
 from linkdex.operators.influence import user_influence
+from linkdex.session import dealt
 from tests.conftest import edge_log
 
 
@@ -53,3 +54,11 @@ def test_communities_find_planted_groups(spark):
 
 def test_communities_of_an_empty_log(spark):
     assert friend_communities(edge_log(spark, [(1, 2)]).where("false")).collect() == []
+
+
+def test_repeated_joins_leave_a_dealt_table_in_place(spark):
+    table = dealt(spark.range(1000).selectExpr("id % 50 AS user_id", "id AS friend_id"), "user_id")
+    plan = table.join(spark.range(50).selectExpr("id AS user_id").hint("merge"), "user_id")._jdf.queryExecution().executedPlan()
+    outside = plan.toString().split("InMemoryRelation")[0]
+    assert outside.count("Exchange") == 1  # only the other side moves
+    table.unpersist()
