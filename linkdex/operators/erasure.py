@@ -51,8 +51,12 @@ def erase_from_friend_lists(lines: DataFrame, erased: DataFrame) -> DataFrame:
 
 
 def ids_left(log: DataFrame, profiles: DataFrame, friend_lists: DataFrame, erased: DataFrame) -> DataFrame:
-    """The erased ids that the three tables still hold; none after a complete erasure."""
+    """The erased ids that the three tables still hold; none after a complete erasure.
+
+    The tables are checked against the few erased ids where they are, so that the many rows of a
+    well-known user never come together.
+    """
     seen = log.select(F.explode(F.array("user_id", "friend_id")).alias("id"))
     seen = seen.unionByName(profiles.select(_number(F.substring_index("line", ",", 1)).alias("id")))
     seen = seen.unionByName(friend_lists.select(_number(F.substring_index("line", "\t", 1)).alias("id")))
-    return erased.join(seen.unionByName(_listed(friend_lists).select("id")), "id", "left_semi")
+    return seen.unionByName(_listed(friend_lists).select("id")).join(erased, "id", "left_semi").distinct()

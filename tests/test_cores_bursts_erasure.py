@@ -6,6 +6,7 @@ import pytest
 
 from linkdex.operators.bursts import listing_bursts
 from linkdex.operators.cores import friend_cores
+from linkdex.operators.erasure import ids_left
 from linkdex.plans import jobs
 from linkdex.streaming.friends import maintain_confirmations
 from tests.conftest import edge_log, line_table
@@ -85,6 +86,15 @@ def test_erased_ids_leave_all_copies(spark, scratch):
         jobs.run_erase_users(log, profiles, friends, erased, path)
 
 
+def test_ids_left_are_found_without_moving_the_log(spark):
+    log = spark.range(10_000_000).selectExpr("id % 3 AS user_id", "id AS friend_id")
+    erased = spark.range(2, 11, 3)
+    left = ids_left(log, line_table(spark, ["8,a"]), line_table(spark, ["1\t5"]), erased)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [id" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.id for r in ids_left(log.limit(3), line_table(spark, ["8,a"]), line_table(spark, ["1\t5"]), erased).collect()) == [2, 5, 8]
+
+
 def test_long_merged_lists_go_on_in_further_lines(spark, scratch):
     log = edge_log(spark, [(1, 3), (1, 2), (1, 2), (4, None)])
     export = line_table(spark, ["1\t" + ",".join(map(str, range(3, 5004))), "5\t5"])
