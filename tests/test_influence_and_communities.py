@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
-from linkdex.operators.communities import friend_communities, friendship_weights, modularity
+from linkdex.operators.communities import _moved, friend_communities, friendship_weights, modularity
 from linkdex.operators.components import connected_components
 from linkdex.operators.influence import user_influence
 from linkdex.session import dealt
@@ -52,6 +52,17 @@ def test_communities_find_planted_groups(spark):
     assert modularity(links, found.selectExpr("user_id AS id", "community_id AS `group`")) > whole + 0.5
 
 
+def test_a_round_reads_only_links_of_vertices_that_may_move(spark):
+    links = spark.createDataFrame([(1, 2, 2.0, 3.0), (2, 1, 2.0, 2.0), (1, 3, 1.0, 3.0), (3, 1, 1.0, 1.0)], "a long, b long, weight double, degree double")
+    vertices = spark.createDataFrame([(1, 3.0, 1), (2, 2.0, 2), (3, 1.0, 3)], "id long, degree double, group long")
+    for turn in range(1, 5):
+        moved = _moved(links, vertices, 6.0, turn)
+        assert "xxhash64(a#" in moved._jdf.queryExecution().optimizedPlan().toString()
+        free = {r.id for r in vertices.where(f"pmod(xxhash64(id, {turn}), 2) = 0").collect()}
+        best = {1: 2, 2: 1, 3: 1}
+        assert {r.id: r.group for r in moved.collect()} == {i: best[i] if i in free else i for i in best}
+
+
 def test_communities_of_an_empty_log(spark):
     assert friend_communities(edge_log(spark, [(1, 2)]).where("false")).collect() == []
 
