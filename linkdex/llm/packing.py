@@ -9,6 +9,7 @@ are any, and what is left goes where it fits best.  The plan then tells each doc
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,19 +40,21 @@ class WordTokens:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[int, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text begin."""
         words = split(texts)
         _, first, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        own = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[first])]
+        own = words.codes[first].tolist()
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        fresh = [word for word in own if word not in self._known]
-        for word, found in zip(fresh, self._tokenizer.encode_batch_fast([x.decode() for x in fresh], add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, np.uint32).tobytes()
-        ids = [self._known[word] for word in own]
+        fresh = first[[code not in self._known for code in own]] if own else first
+        data = words.data.tobytes()
+        unknown = [data[a:b].decode() for a, b in zip(words.starts[fresh].tolist(), words.ends[fresh].tolist())]
+        for code, found in zip(words.codes[fresh].tolist(), self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            self._known[code] = array("I", found.ids).tobytes()
+        ids = [self._known[code] for code in own]
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         begins, length = (np.cumsum(sizes) - sizes)[which], sizes[which]
         at = np.append(0, np.cumsum(length))
