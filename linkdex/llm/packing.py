@@ -9,7 +9,6 @@ are any, and what is left goes where it fits best.  The plan then tells each doc
 from __future__ import annotations
 
 import os
-from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +31,10 @@ END_ID = 0
 #: Documents of one length are numbered in groups of about this many, so that no task gets them all.
 GROUP_ROWS = 2_000
 #: Words whose tokens a Python process remembers at most.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 20
+#: Words that are tokenised as one text, and the word that stands after each of them there.
+WORDS_AT_ONCE = 200
+MARK = "\x01"
 
 
 class WordTokens:
@@ -40,26 +42,59 @@ class WordTokens:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[int, bytes] = {}
+        self._mark_ids = self._encoded([MARK])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known words: sorted codes, where the ids of each begin, and how many it has."""
+        self._codes, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` in a row, and how many each word has.
+
+        Many words are encoded as one text, with a mark after each.  Where a word has the mark's own
+        token, the marks don't tell the words apart, so those words are encoded one by one.
+        """
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for group, found in zip(groups, self._encoded(["".join(f"{word} {MARK} " for word in group) for group in groups])):
+            marks = found == self._mark_ids[0] if len(self._mark_ids) == 1 else np.zeros(len(found), bool)
+            if marks.sum() == len(group):
+                ids.append(found[~marks])
+                sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+            else:
+                own = self._encoded(group)
+                ids += own
+                sizes.append(np.array([len(x) for x in own], np.int64))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new ``words``, whose ``codes`` are sorted."""
+        ids, sizes = self._ids_of(words)
+        at = np.searchsorted(self._codes, codes)
+        self._codes = np.insert(self._codes, at, codes)
+        self._begins = np.insert(self._begins, at, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._ids = np.append(self._ids, ids)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each text begin."""
         words = split(texts)
-        _, first, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        own = words.codes[first].tolist()
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        fresh = first[[code not in self._known for code in own]] if own else first
-        data = words.data.tobytes()
-        unknown = [data[a:b].decode() for a, b in zip(words.starts[fresh].tolist(), words.ends[fresh].tolist())]
-        for code, found in zip(words.codes[fresh].tolist(), self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self._known[code] = array("I", found.ids).tobytes()
-        ids = [self._known[code] for code in own]
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        begins, length = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        own, first, which = np.unique(words.codes, return_index=True, return_inverse=True)
+        if len(self._codes) > KNOWN_WORDS:
+            self._forget()
+        fresh = ~np.isin(own, self._codes, assume_unique=True)
+        data, new = words.data.tobytes(), first[fresh]
+        self._learn(own[fresh], [data[a:b].decode() for a, b in zip(words.starts[new].tolist(), words.ends[new].tolist())])
+        known = np.searchsorted(self._codes, own)
+        begins, length = self._begins[known][which], self._sizes[known][which]
         at = np.append(0, np.cumsum(length))
         places = np.repeat(begins - at[:-1], length) + np.arange(at[-1])
-        return np.frombuffer(b"".join(ids), np.uint32)[places], at[words.first]
+        return self._ids[places], at[words.first]
 
 
 @lru_cache(maxsize=1)

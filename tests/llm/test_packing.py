@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from linkdex.llm.packing import packed_documents, packed_sequences, packings
+from linkdex.llm.packing import WordTokens, packed_documents, packed_sequences, packings
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -65,6 +66,26 @@ def test_sequences_hold_the_ids_of_their_documents(documents):
     assert len(row.ids) == sum(r.length for r in places.values())
 
 
+def test_many_words_are_tokenised_as_one_text():
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    with open(TOKENIZER) as file:
+        tokens = WordTokens(file.read())
+    tokens._tokenizer = counting = Counting(tokens._tokenizer)
+    # The second text has words with control characters, made up for this test.
+    texts = [" ".join(f"w{i}" for i in range(3000)), "a\x01b \x01 c \x01\x01 d", "", "w7 d c"]
+    ids, at = tokens(pa.array(texts))
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert counting.texts < 700
+
+
 def test_empty_table(documents):
     assert packed_documents(documents([]), TOKENIZER).collect() == []
 
