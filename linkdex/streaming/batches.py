@@ -13,7 +13,9 @@ list of merged batches is written last and commits it:
 
 Finding the due batches reads one column of the log.  Apart from that, a run reads only the log
 rows of its own days and the stored rows, and moves only the stored rows that it changes.  Every
-``FULL_EVERY``-th run writes the whole table, so that reading never goes back further.
+``FULL_EVERY``-th run writes the whole table, so that reading never goes back further.  Mutual
+friends of several due runs are found in one pass, which tells in which run each was gained, so a
+table that is far behind doesn't go through its edges once a run.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkdex.operators.graph import A, B, canonical_pairs, edge_set, linked_pairs, mutual_friends_for_pairs
+from linkdex.operators.graph import A, B
 from linkdex.operators.quality import utc_day
-from linkdex.session import stored
+from linkdex.session import fresh_path, stored
 from linkdex.streaming.state import exists
 
 #: Days that a run which is behind merges at once.
@@ -105,29 +107,44 @@ def _all_of(lists: str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(lists))))
 
 
-def _merge_due(spark: SparkSession, log: DataFrame, table: str, merge: Callable[[DataFrame, int], None], days_per_run: int) -> int:
-    """Merge the due batches run by run; returns the number of runs committed so far."""
+def _merge_due(
+    spark: SparkSession, log: DataFrame, table: str, merge: Callable[[DataFrame, range], None], days_per_run: int, runs_at_once: int = 1
+) -> int:
+    """Merge the due batches; returns the number of runs committed so far.
+
+    ``merge`` gets the log rows of up to ``runs_at_once`` runs with the column ``run``, and the runs.
+    The first run that writes a whole table always begins a new call.
+    """
     ledger = f"{table}/merged"
     done = spark.read.schema("day date, rows long, run long").parquet(ledger).orderBy("run").collect() if exists(spark, ledger) else []
-    run = done[-1].run + 1 if done else 0
+    first = done[-1].run + 1 if done else 0
     rows_merged = {r.day: r.rows for r in done}
-    due = [b for b in arrival_batches(log) if rows_merged.get(b.day) != b.rows]
-    for run, some in enumerate(batched(due, days_per_run), run):
-        days = [b.day for b in some]
+    due = list(batched((b for b in arrival_batches(log) if rows_merged.get(b.day) != b.rows), days_per_run))
+    run, end = first, first + len(due)
+    while run < end:
+        runs = range(run, min(end, run + runs_at_once, (run // FULL_EVERY + 1) * FULL_EVERY))
+        some = due[run - first : runs.stop - first]
+        days = [b.day for batches in some for b in batches]
         arrived = log.where((F.col("ingested_at") >= _midnight(days[0])) & (F.col("ingested_at") < _midnight(days[-1] + dt.timedelta(days=1))))
-        merge(arrived.where(utc_day(F.col("ingested_at")).isin(days)), run)
-        spark.createDataFrame(list(some), "day date, rows long").coalesce(1).write.mode("overwrite").parquet(f"{ledger}/run={run}")
-    return run + 1 if due else run
+        day = utc_day(F.col("ingested_at"))
+        of_run = F.lit(runs.start).cast("long")
+        for batches in some[1:]:
+            of_run += (day >= F.lit(batches[0].day)).cast("long")
+        merge(arrived.where(day.isin(days)).withColumn("run", of_run), runs)
+        for run, batches in zip(runs, some):
+            spark.createDataFrame(list(batches), "day date, rows long").coalesce(1).write.mode("overwrite").parquet(f"{ledger}/run={run}")
+        run = runs.stop
+    return end
 
 
 def upsert_friend_lists(spark: SparkSession, log: DataFrame, table: str, days_per_run: int = DAYS_PER_RUN) -> DataFrame:
     """Merge every due arrival batch into the friend-list table at ``table``."""
     lists = f"{table}/lists"
 
-    def merge(arrived: DataFrame, run: int) -> None:
+    def merge(arrived: DataFrame, runs: range) -> None:
         new = arrived.groupBy("user_id").agg(F.collect_set("friend_id").alias("friends"), F.max("listed_at").alias("last_listed_at"))
         merged = {"friends": _all_of("friends"), "n_friends": F.size(_all_of("friends")).cast("long"), "last_listed_at": F.max("last_listed_at")}
-        _upsert(new, lists, FRIEND_LISTS, ["user_id"], merged, run)
+        _upsert(new, lists, FRIEND_LISTS, ["user_id"], merged, runs.start)
 
     runs = _merge_due(spark, log, table, merge, days_per_run)
     return _current(spark, lists, FRIEND_LISTS, ["user_id"], runs)
@@ -138,40 +155,78 @@ def _touching(edges: DataFrame, new: DataFrame) -> DataFrame:
     ends = new.select(F.explode(F.array("user_id", "friend_id")).alias("user_id")).distinct()
     listing = edges.join(ends, "user_id", "left_semi")
     listed = edges.join(ends.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
-    return listing.unionByName(listed.select("user_id", "friend_id")).distinct()
+    return listing.unionByName(listed.select(listing.columns)).distinct()
+
 
+def gained_mutual_friends(edges: DataFrame, first: int) -> DataFrame:
+    """``user_a, user_b, run, friend_id``: the mutual friends that pairs gained from run ``first`` on.
 
-def new_mutual_friends(new: DataFrame, edges: DataFrame) -> DataFrame:
-    """``user_a, user_b, mutual``: what the edges ``new`` add to the mutual friends of pairs.
+    ``edges`` are ``user_id, friend_id, run`` and hold all edges from or to the users of those that came
+    from ``first`` on.  A mutual friend is gained in the run that brought the last edge it needs.  Each
+    new edge also gives a row without a friend, so that pairs without mutual friends are known.
 
-    ``edges`` holds all edges from or to the users of ``new``, the new ones too.  Pairs of a new edge
-    come with their whole list, which may be empty.  Any other pair gains a friend only when one of
-    the two lists someone new whom the other lists as well.  To find it, the new edge is joined to
-    the mutual listings of its user or to the users listing its friend, whichever are fewer.
+    Where an edge made two users friends, the shorter of their lists is checked against the other.
+    Earlier friends gain someone only when one lists someone new whom the other lists as well.  To find
+    it, the new edge is joined to the friends of its user or to the users listing its friend, whichever
+    are fewer.
     """
-    own = mutual_friends_for_pairs(edges, canonical_pairs(new, "user_id", "friend_id"))
-    pairs = linked_pairs(edges).where("reciprocal")
-    circle = pairs.select(F.col(A).alias("user_id"), F.col(B).alias("other")).unionByName(pairs.select(F.col(B).alias("user_id"), F.col(A).alias("other")))
-    listers = edges.select(F.col("user_id").alias("other"), "friend_id")
+    new = edges.where(F.col("run") >= first)
+    listed = new.select(F.least("user_id", "friend_id").alias(A), F.greatest("user_id", "friend_id").alias(B), "run", F.lit(None).cast("long").alias("friend_id"))
+    sizes = edges.groupBy("user_id").agg(F.count("*").alias("_size"))
+    pairs = edges.join(sizes, "user_id").groupBy(F.least("user_id", "friend_id").alias(A), F.greatest("user_id", "friend_id").alias(B))
+    pairs = pairs.agg(F.count("*").alias("_edges"), F.max("run").alias("_since"), F.min(F.struct("_size", "user_id"))["user_id"].alias("user_id"))
+    friends = pairs.where("_edges = 2").select("_since", "user_id", F.when(F.col("user_id") == F.col(A), F.col(B)).otherwise(F.col(A)).alias("other"))
+    listers = edges.select(F.col("user_id").alias("other"), "friend_id", F.col("run").alias("_other_run"))
+    found = friends.where(F.col("_since") >= first).join(edges, "user_id").join(listers, ["other", "friend_id"])
+    columns = [F.least("user_id", "other").alias(A), F.greatest("user_id", "other").alias(B)]
+    gained = listed.unionByName(found.select(*columns, F.greatest("_since", "run", "_other_run").alias("run"), "friend_id"))
+    if not first:
+        return gained
+    earlier = friends.where(F.col("_since") < first)
+    circle = earlier.select("user_id", "other").unionByName(earlier.select(F.col("other").alias("user_id"), F.col("user_id").alias("other")))
     sized = new.join(circle.groupBy("user_id").agg(F.count("*").alias("_circle")), "user_id")
     sized = sized.join(listers.groupBy("friend_id").agg(F.count("*").alias("_listers")), "friend_id")
-    from_circle = sized.where("_circle <= _listers").join(circle, "user_id").join(listers, ["other", "friend_id"], "left_semi")
+    from_circle = sized.where("_circle <= _listers").join(circle, "user_id").join(listers, ["other", "friend_id"])
     from_listers = sized.where("_circle > _listers").join(listers, "friend_id").join(circle, ["user_id", "other"], "left_semi")
-    gained = from_circle.unionByName(from_listers).groupBy(F.least("user_id", "other").alias(A), F.greatest("user_id", "other").alias(B))
-    return own.unionByName(gained.agg(F.collect_set("friend_id").alias("mutual")))
+    return gained.unionByName(from_circle.unionByName(from_listers).select(*columns, F.greatest("run", "_other_run").alias("run"), "friend_id"))
+
+
+def _write_runs(rows: DataFrame, folder: str, runs: range) -> None:
+    """Write the ``rows`` of each of ``runs`` to its own folder."""
+    path = fresh_path(rows.sparkSession, "runs")
+    rows.write.partitionBy("run").parquet(path)
+    there = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    for run in runs:
+        there.where(F.col("run") == run).drop("run").write.mode("overwrite").parquet(f"{folder}/run={run}")
+
+
+def _rows_by_run(gained: DataFrame, old: DataFrame, runs: range) -> DataFrame:
+    """``user_a, user_b, mutual, run``: the whole list of each pair after every run that changes it."""
+    full = runs.start % FULL_EVERY == 0
+    gains = gained.groupBy(A, B).agg(F.collect_set(F.struct("run", "friend_id")).alias("gains"))
+    both = gains.join(old, [A, B], "full" if full else "left").withColumn("gains", F.coalesce("gains", F.array().cast(gains.schema["gains"].dataType)))
+    changed = F.col("gains.run")
+    if full:
+        changed = F.when(F.col("mutual").isNull(), changed).otherwise(F.array_append(changed, F.lit(runs.start).cast("long")))
+    each = both.withColumn("run", F.explode(F.array_distinct(changed)))
+    so_far = F.filter("gains", lambda g: (g["run"] <= F.col("run")) & g["friend_id"].isNotNull())["friend_id"]
+    known = F.coalesce("mutual", F.array().cast("array<long>"))
+    return each.select(A, B, F.array_sort(F.array_union(known, so_far)).alias("mutual"), "run")
 
 
 def incremental_mutual_friends(spark: SparkSession, log: DataFrame, table: str, days_per_run: int = DAYS_PER_RUN) -> DataFrame:
     """Merge every due arrival batch into the mutual-friends table at ``table``."""
     edges, pairs = f"{table}/edges", f"{table}/pairs"
 
-    def merge(arrived: DataFrame, run: int) -> None:
-        known = _read_runs(spark, edges, EDGES, range(run)).drop("run")
-        edge_set(arrived).join(known, ["user_id", "friend_id"], "left_anti").write.mode("overwrite").parquet(f"{edges}/run={run}")
-        new = _read_runs(spark, edges, EDGES, range(run, run + 1)).drop("run")
-        near = stored(_touching(_read_runs(spark, edges, EDGES, range(run + 1)).drop("run"), new), "touched-edges")
-        gained = stored(new_mutual_friends(new, near), "gained-mutual-friends")
-        _upsert(gained, pairs, PAIR_ROWS, [A, B], {"mutual": _all_of("mutual")}, run)
-
-    runs = _merge_due(spark, log, table, merge, days_per_run)
+    def merge(arrived: DataFrame, runs: range) -> None:
+        known = _read_runs(spark, edges, EDGES, range(runs.start))
+        listed = arrived.where("friend_id IS NOT NULL").groupBy("user_id", "friend_id").agg(F.min("run").alias("run"))
+        _write_runs(listed.join(known, ["user_id", "friend_id"], "left_anti"), edges, runs)
+        near = new = _read_runs(spark, edges, EDGES, runs)
+        if runs.start:
+            near = stored(new.unionByName(_touching(known, new)), "touched-edges")
+        gained = gained_mutual_friends(near, runs.start)
+        _write_runs(_rows_by_run(gained, _current(spark, pairs, PAIR_ROWS, [A, B], runs.start), runs), pairs, runs)
+
+    runs = _merge_due(spark, log, table, merge, days_per_run, FULL_EVERY)
     return _current(spark, pairs, PAIR_ROWS, [A, B], runs)

@@ -107,3 +107,17 @@ def test_a_day_rewrites_only_what_it_changes_and_a_broken_run_is_redone(spark, s
     assert _rows(batches.incremental_mutual_friends(spark, first, table)) == _rows(g.mutual_friends(g.edge_set(first)))
     assert _rows(batches.incremental_mutual_friends(spark, log, table)) == _rows(g.mutual_friends(g.edge_set(log)))
     assert _rows(spark.read.parquet(os.path.join(table, "pairs", "run=1"))) == [(1, 2, (3,)), (2, 3, ())]
+
+
+def test_days_that_are_due_together_share_a_pass_and_keep_their_own_rows(spark, scratch, monkeypatch):
+    passes, gained = [], batches.gained_mutual_friends
+    monkeypatch.setattr(batches, "gained_mutual_friends", lambda edges, first: passes.append(first) or gained(edges, first))
+    days = [[(1, 2), (2, 1), (1, 3)], [(3, 1), (2, 3), (3, 2), (1, 2)], [(1, 4), (2, 4), (5, 5)]]
+    log = _log(spark, days[0], 1).unionByName(_log(spark, days[1], 2)).unionByName(_log(spark, days[2], 3))
+    table = os.path.join(scratch, "shared-pass")
+    batches.incremental_mutual_friends(spark, log, table, days_per_run=1)
+    assert passes == [0]
+    for run in range(3):
+        received = log.where(f"day(ingested_at) <= {run + 1}")
+        stored = batches._current(spark, f"{table}/pairs", batches.PAIR_ROWS, ["user_a", "user_b"], run + 1)
+        assert _rows(stored) == _rows(g.mutual_friends(g.edge_set(received)))
